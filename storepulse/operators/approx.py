@@ -1,9 +1,11 @@
 """Sketch-based estimates for interactive use.
 
-HyperLogLog++ (``approx_count_distinct``) with a relative standard
-deviation of 1 %: a sketch has a fixed size whatever the number of
+HLL sketches (``hll_sketch_agg``, Apache DataSketches) with ``2^14``
+buckets: a sketch never exceeds a few kilobytes whatever the number of
 customers, partial sketches merge before the shuffle, and an empty input
-gives exactly 0.
+gives exactly 0. Small groups stay in the sketch's list and set modes,
+which keep 26-bit hashes, so they are counted almost exactly; large groups
+have a relative standard error of about 0.8 %.
 """
 
 from __future__ import annotations
@@ -19,10 +21,16 @@ from storepulse.operators.channels import eligible_sales
 from storepulse.operators.cohorts import period_year_grid
 from storepulse.sources.star import Star
 
-RELATIVE_SD = 0.01
+# log2 of the number of sketch buckets.
+LG_BUCKETS = 14
 
 
-def active_known_approx(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG, rsd: float = RELATIVE_SD) -> DataFrame:
+def estimate_distinct(col, lg_buckets: int = LG_BUCKETS):
+    """Estimated number of distinct non-NULL values of ``col`` (a double)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_buckets)).cast("double")
+
+
+def active_known_approx(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG, lg_buckets: int = LG_BUCKETS) -> DataFrame:
     """Estimated active and known customers per (period, year): one global pass."""
     pairs = period_years(as_of, cfg)
     lo, hi = min(p.known_start for p in pairs), max(p.end for p in pairs)
@@ -31,13 +39,13 @@ def active_known_approx(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG
     aggs = []
     for p in pairs:
         aggs.append(
-            F.approx_count_distinct(
-                F.when(day.between(F.lit(p.regular_start), F.lit(p.end)), F.col("customer_id")), rsd
+            estimate_distinct(
+                F.when(day.between(F.lit(p.regular_start), F.lit(p.end)), F.col("customer_id")), lg_buckets
             ).alias(f"active_{p.key}")
         )
         aggs.append(
-            F.approx_count_distinct(
-                F.when(day.between(F.lit(p.known_start), F.lit(p.end)), F.col("customer_id")), rsd
+            estimate_distinct(
+                F.when(day.between(F.lit(p.known_start), F.lit(p.end)), F.col("customer_id")), lg_buckets
             ).alias(f"known_{p.key}")
         )
     wide = lines.agg(*aggs)
@@ -56,8 +64,8 @@ def active_known_approx(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG
     return F.broadcast(period_year_grid(star.sales.sparkSession)).join(estimates, ["period", "year"], "left")
 
 
-def daily_customers_approx(lines: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def daily_customers_approx(lines: DataFrame, lg_buckets: int = LG_BUCKETS) -> DataFrame:
     """Estimated distinct buying customers per day of counted lines."""
     return lines.groupBy("date_value").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")
+        estimate_distinct(F.col("customer_id"), lg_buckets).alias("customers_estimate")
     )
