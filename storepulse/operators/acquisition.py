@@ -7,12 +7,12 @@ lines at main stores with known products, leaving out lines whose loyalty
 code is the highest code of a shared card. Customers keep a profile row only
 when its total revenue is positive; they are the valid new customers.
 
-Joins follow the size of their sides: the calendar and the store list are
-broadcast; the customer and product dimensions are broadcast only after a
-row check and are otherwise joined by shuffle, with the fact pre-aggregated
-to ticket level first so that one heavy customer cannot hold up a task.
-Derived sides (qualifying customers, card screen, profiles) are left to
-adaptive execution, which broadcasts them once their real size is known.
+Joins follow the size of their sides: parts of a dimension are broadcast
+when the whole dimension passes a row check (``Star.broadcast_from``) and
+are otherwise joined by shuffle, with the fact pre-aggregated to ticket
+level first so that one heavy customer cannot hold up a task. Sides derived
+from the fact (card screen, profiles) are left to adaptive execution, which
+broadcasts them once their real size is known.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.labels import channel_label, family_segment as family_letters
-from storepulse.functions.sizing import bounded_broadcast, fits_broadcast
 from storepulse.operators.channels import FACT_COLUMNS
 from storepulse.sources.star import Star
 
@@ -53,7 +52,7 @@ def customer_seasons(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
     return (
         star.customers.where((F.col("customer_id") > 0) & (F.col("data_source") == F.lit(cfg.main_source)))
         .select("customer_id", "first_purchase_date_key")
-        .join(bounded_broadcast(seasons), "first_purchase_date_key")
+        .join(star.broadcast_from("dates", seasons), "first_purchase_date_key")
         .select("customer_id", "first_purchase_date_key", "first_season_id")
     )
 
@@ -78,10 +77,10 @@ def first_season_tickets(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFra
     lines = star.sales.where(F.col("customer_id") > 0).select(
         "customer_id", "transaction_id", "transaction_date_key", "net_amount"
     )
-    lines = lines.join(bounded_broadcast(_season_days(star, cfg)), "transaction_date_key")
+    lines = lines.join(star.broadcast_from("dates", _season_days(star, cfg)), "transaction_date_key")
     seasons = customer_seasons(star, cfg)
     keys = ["customer_id", "transaction_id", "first_purchase_date_key", "first_season_id"]
-    if fits_broadcast(seasons):
+    if star.is_small("customers"):
         matched = _season_match(lines, F.broadcast(seasons))
         tickets = matched.groupBy(*keys).agg(F.sum("net_amount").alias("net_total"))
     else:
@@ -114,13 +113,13 @@ def first_season_candidates(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> Data
     products = star.products.select("product_id", "department_code", "category_age_desc")
     lines = (
         star.sales.where(F.col("customer_id") > 0)
-        .join(bounded_broadcast(_season_days(star, cfg)), "transaction_date_key")
-        .join(bounded_broadcast(main_stores), "store_id", "left_semi")
+        .join(star.broadcast_from("dates", _season_days(star, cfg)), "transaction_date_key")
+        .join(star.broadcast_from("stores", main_stores), "store_id", "left_semi")
     )
-    # The qualifying side is derived; adaptive execution broadcasts it once
-    # its real size is known.
-    lines = _season_match(lines, seasons)
-    lines = lines.join(bounded_broadcast(products), "product_id")
+    # The qualifying customers are a part of the customer dimension, so they
+    # inherit its size bound.
+    lines = _season_match(lines, star.broadcast_from("customers", seasons))
+    lines = lines.join(star.broadcast_from("products", products), "product_id")
     return lines.select(
         *FACT_COLUMNS,
         "first_purchase_date_key",

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import PERIODS, Window, windows
 from storepulse.functions.labels import channel_label
-from storepulse.functions.sizing import bounded_broadcast
 from storepulse.sources.star import FACT_SALES, Star
 
 FACT_COLUMNS = [f.name for f in FACT_SALES.fields]
@@ -89,8 +88,8 @@ def eligible_sales(star: Star, cfg: KpiConfig = DEFAULT_CONFIG, between: tuple[d
     if between is not None:
         sales, days = restrict_to_days(sales, days, *between)
     stores = star.stores.select("store_id").distinct()
-    lines = sales.join(bounded_broadcast(days), "transaction_date_key").join(
-        bounded_broadcast(stores), "store_id", "left_semi"
+    lines = sales.join(star.broadcast_from("dates", days), "transaction_date_key").join(
+        star.broadcast_from("stores", stores), "store_id", "left_semi"
     )
     return lines.select(
         *FACT_COLUMNS,

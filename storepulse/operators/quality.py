@@ -16,6 +16,7 @@ from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.sizing import bounded_broadcast
 from storepulse.operators.channels import FACT_COLUMNS, valid_days
 from storepulse.sources.star import Star
+from storepulse.sources.tables import materialize
 
 MONEY = "decimal(28,2)"
 BUSINESS_COLUMNS = [c for c in FACT_COLUMNS if c != "loaded_at"]
@@ -60,7 +61,8 @@ def quarantined_lines(star: Star) -> DataFrame:
     }
     flagged = star.sales
     for check, missing in keys.items():
-        flag = missing.select(key_of[check]).withColumn(f"_{check}", F.lit(True))
+        # Materialized first, so that the size check and the join read it once.
+        flag = materialize(missing.select(key_of[check]), f"quarantine_{check}").withColumn(f"_{check}", F.lit(True))
         flagged = flagged.join(bounded_broadcast(flag), key_of[check], "left")
     names = F.filter(
         F.array(*[F.when(F.col(f"_{c}"), F.lit(c)) for c in UNKNOWN_CHECKS]), lambda x: x.isNotNull()
@@ -96,7 +98,7 @@ def star_load_validation(star: Star) -> DataFrame:
     days = valid_days(star.dates).select(F.col("transaction_date_key").alias("first_purchase_date_key"))
     first_day = (
         star.customers.where(F.col("first_purchase_date_key").isNotNull())
-        .join(bounded_broadcast(days), "first_purchase_date_key", "left_anti")
+        .join(star.broadcast_from("dates", days), "first_purchase_date_key", "left_anti")
         .agg(F.lit("dim_customer"), F.lit("unknown_first_purchase_day"), F.count(F.lit(1)))
     )
     customer_padded = star.customers.agg(
@@ -129,8 +131,8 @@ def dropped_line_report(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFram
     """
     days = valid_days(star.dates).select("transaction_date_key").withColumn("_day", F.lit(True))
     stores = star.stores.select("store_id").distinct().withColumn("_store", F.lit(True))
-    lines = star.sales.join(bounded_broadcast(days), "transaction_date_key", "left").join(
-        bounded_broadcast(stores), "store_id", "left"
+    lines = star.sales.join(star.broadcast_from("dates", days), "transaction_date_key", "left").join(
+        star.broadcast_from("stores", stores), "store_id", "left"
     )
     source = F.col("data_source")
     reasons = {
@@ -187,7 +189,7 @@ def first_purchase_mismatch(star: Star) -> DataFrame:
     """
     observed = (
         star.sales.where(F.col("customer_id") > 0)
-        .join(bounded_broadcast(valid_days(star.dates)), "transaction_date_key")
+        .join(star.broadcast_from("dates", valid_days(star.dates)), "transaction_date_key")
         .groupBy("customer_id")
         .agg(F.min("date_value").alias("observed_first_purchase_date"))
     )
@@ -244,7 +246,7 @@ def late_arriving_lines(star: Star, schedule: DataFrame) -> DataFrame:
         (r["run_id"], r["as_of"], r["run_ts"])
         for r in schedule.select("run_id", "as_of", F.col("run_ts").cast("string").alias("run_ts")).collect()
     ]
-    lines = star.sales.join(bounded_broadcast(valid_days(star.dates)), "transaction_date_key").select(
+    lines = star.sales.join(star.broadcast_from("dates", valid_days(star.dates)), "transaction_date_key").select(
         "customer_id", "net_amount", "date_value", "loaded_at"
     )
     late_parts = []

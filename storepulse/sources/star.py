@@ -8,9 +8,10 @@ it computes wrong KPIs. Extra columns are allowed and dropped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FACT_SALES = T.StructType(
@@ -118,9 +119,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return check_schema(df, STAR_SCHEMAS[name], name)
 
 
+# A dimension with at most this many rows is shipped whole to every task.
+BROADCAST_ROWS = 2_000_000
+
+
 @dataclass(frozen=True)
 class Star:
-    """The six star tables of the weekly refresh (lazy DataFrames)."""
+    """The six star tables of the weekly refresh (lazy DataFrames).
+
+    ``broadcast_from`` decides once per star and dimension whether that
+    dimension is small enough to broadcast: it reads at most
+    ``BROADCAST_ROWS + 1`` rows of the whole table, and any projection,
+    filter or join-reduced part of the table inherits the bound.
+    """
 
     sales: DataFrame
     customers: DataFrame
@@ -128,10 +139,25 @@ class Star:
     stores: DataFrame
     products: DataFrame
     cards: DataFrame
+    _small: dict = field(default_factory=dict, compare=False, repr=False)
 
     def with_sales(self, sales: DataFrame) -> "Star":
         """The same star over another set of fact lines."""
-        return Star(sales, self.customers, self.dates, self.stores, self.products, self.cards)
+        return Star(sales, self.customers, self.dates, self.stores, self.products, self.cards, self._small)
+
+    def is_small(self, table: str) -> bool:
+        """Whether the dimension ``table`` has at most ``BROADCAST_ROWS`` rows."""
+        if table not in self._small:
+            df = getattr(self, table)
+            self._small[table] = df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+        return self._small[table]
+
+    def broadcast_from(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` (derived from dimension ``table``) marked for broadcast if the table is small.
+
+        Beyond the bound Spark plans a shuffle join, with adaptive skew handling.
+        """
+        return F.broadcast(df) if self.is_small(table) else df
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
