@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import PERIODS, Window, windows
 from storepulse.functions.labels import channel_label
+from storepulse.functions.money import cents, from_cents
 from storepulse.sources.star import FACT_SALES, Star
 
 FACT_COLUMNS = [f.name for f in FACT_SALES.fields]
@@ -135,13 +136,13 @@ def period_sales(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> Da
     ws = windows(as_of, cfg)
     first, last = min(w.start for w in ws), max(w.end for w in ws)
     lines = eligible_sales(star, cfg, between=(first, last))
-    amount = F.col("net_amount")
+    amount = cents(F.col("net_amount"))
     return (
         explode_windows(lines, ws)
         .groupBy("customer_id", "period", "year", "scope")
         .agg(
-            F.sum(F.when(F.col("is_online"), amount).otherwise(0)).alias("online_revenue"),
-            F.sum(F.when(~F.col("is_online"), amount).otherwise(0)).alias("offline_revenue"),
+            from_cents(F.sum(F.when(F.col("is_online"), amount).otherwise(0))).alias("online_revenue"),
+            from_cents(F.sum(F.when(~F.col("is_online"), amount).otherwise(0))).alias("offline_revenue"),
         )
     )
 
@@ -172,8 +173,8 @@ def channel_labels(
     group_windows = {g: _group_windows(as_of, g, cfg) for g in groups}
     every = [w for ws in group_windows.values() for w in ws]
     first, last = min(w.start for w in every), max(w.end for w in every)
-    lines = eligible_sales(star, cfg, between=(first, last))
-    amount = F.col("net_amount")
+    lines = eligible_sales(star, cfg, between=(first, last)).withColumn("cents", cents(F.col("net_amount")))
+    amount = F.col("cents")
     online = F.col("is_online")
     sums = []
     for ws in group_windows.values():

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import PERIODS, YEARS, PeriodYear, period_years
 from storepulse.functions.labels import channel_label
+from storepulse.functions.money import cents, from_cents
 from storepulse.operators.acquisition import first_season_activity
 from storepulse.operators.channels import eligible_sales
 from storepulse.sources.star import Star
@@ -69,7 +70,8 @@ def customer_period_totals(
     """
     lo = min(p.known_start if with_known else p.regular_start for p in pairs)
     hi = max(p.end for p in pairs)
-    amount, qty, online = F.col("net_amount"), F.col("quantity"), F.col("is_online")
+    lines = lines.withColumn("_cents", cents(F.col("net_amount")))
+    amount, qty, online = F.col("_cents"), F.col("quantity"), F.col("is_online")
     ticket = F.when(_between(lo, hi), F.col("transaction_id")).alias("ticket")
     level1 = [F.min("date_value").alias("first_day")]
     level2 = [F.min("first_day").alias("first_day")]
@@ -142,7 +144,7 @@ def history_from_totals(totals: DataFrame, newcomers: DataFrame, pairs: list[Per
                 (known & ~active).alias("is_lost"),
                 channel_label(reg_on, reg_off).alias("channel"),
                 channel_label(F.col(f"kn_on_{k}"), F.col(f"kn_off_{k}")).alias("known_channel"),
-                F.coalesce((reg_on + reg_off).cast(MONEY), zero_money).alias("revenue"),
+                F.coalesce(from_cents(reg_on + reg_off), zero_money).alias("revenue"),
                 F.coalesce(F.col(f"tickets_{k}"), F.lit(0)).cast("bigint").alias("tickets"),
                 F.coalesce(F.col(f"items_{k}"), F.lit(0)).cast("bigint").alias("items"),
             )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import PERIODS, YEARS, period_years
 from storepulse.functions.labels import CHANNELS
+from storepulse.functions.money import from_cents
 from storepulse.operators.channels import eligible_sales
 from storepulse.operators.cohorts import customer_period_totals, per_period_year, ratio
 from storepulse.sources.star import Star
@@ -261,7 +262,7 @@ def intraweek_kpis(star: Star, labels: DataFrame, as_of: date, cfg: KpiConfig =
                         F.lit(p.year).alias("year"),
                         F.col(label_cols[p.key]).alias("label"),
                         (F.col(f"tickets_{p.key}") > 0).alias("active"),
-                        (F.col(f"reg_on_{p.key}") + F.col(f"reg_off_{p.key}")).alias("revenue"),
+                        from_cents(F.col(f"reg_on_{p.key}") + F.col(f"reg_off_{p.key}")).alias("revenue"),
                         F.col(f"tickets_{p.key}").alias("tickets"),
                         F.col(f"items_{p.key}").alias("items"),
                     )

@@ -318,6 +318,11 @@ def run_star_load_validation(spark: SparkSession, star_path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_quarantined_fact_lines(spark: SparkSession, star_path: str) -> DataFrame:
+    """Fact lines failing a load check against a dimension, with the failed checks."""
+    return quality.quarantined_lines(read_star(spark, star_path))
+
+
 def run_dropped_line_report(spark: SparkSession, star_path: str) -> DataFrame:
     return quality.dropped_line_report(read_star(spark, star_path))
 

@@ -42,6 +42,8 @@ def norm(value):
         return ("f", float(f"{value:.9g}"))
     if isinstance(value, (datetime, date)):
         return value.isoformat()
+    if isinstance(value, (list, tuple)):
+        return tuple(norm(v) for v in value)
     return value
 
 
