@@ -9,6 +9,8 @@ broadcast join with those missing keys only.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -230,60 +232,111 @@ def online_rule_conflicts(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFr
     )
 
 
-# Schedules up to this many runs are passed to the tasks as one literal array.
-SCHEDULE_CHUNK = 2000
+def _run_lookup_tables(spark, runs: list[tuple[int, date, datetime]]):
+    """Small per-day tables that narrow each line to its candidate runs.
+
+    Runs are indexed by start time. ``first_run`` maps a sale day to the
+    lowest index among runs describing that day or later; ``load_runs`` maps
+    a load day to the number of runs started before it and the runs started
+    on it. Both have one row per day between the first and the last run, so
+    their size is bounded by the schedule's calendar span.
+    """
+    ordered = sorted(runs, key=lambda r: (r[2], r[0]))
+    first_day = min(min(r[1] for r in ordered), min(r[2].date() for r in ordered))
+    last_day = max(max(r[1] for r in ordered), max(r[2].date() for r in ordered))
+    by_as_of = sorted(((r[1], i) for i, r in enumerate(ordered)), reverse=True)
+    suffix_min: list[tuple[date, int]] = []
+    best = None
+    for as_of, i in by_as_of:
+        best = i if best is None else min(best, i)
+        suffix_min.append((as_of, best))
+    suffix_min.reverse()
+    first_rows, load_rows = [], []
+    pointer = 0
+    started = 0
+    day = first_day
+    while day <= last_day:
+        while pointer < len(suffix_min) and suffix_min[pointer][0] < day:
+            pointer += 1
+        if pointer < len(suffix_min):
+            first_rows.append((day, suffix_min[pointer][1]))
+        todays = []
+        while started + len(todays) < len(ordered) and ordered[started + len(todays)][2].date() == day:
+            todays.append(ordered[started + len(todays)][2].strftime("%Y-%m-%d %H:%M:%S.%f"))
+        load_rows.append((day, started, todays))
+        started += len(todays)
+        day += timedelta(days=1)
+    first_run = spark.createDataFrame(first_rows, "date_value date, first_run int")
+    load_runs = spark.createDataFrame(load_rows, "load_day date, runs_before int, day_runs array<string>")
+    indexed = spark.createDataFrame(
+        [(i, r[0], r[1], r[2].strftime("%Y-%m-%d %H:%M:%S.%f")) for i, r in enumerate(ordered)],
+        "run_index int, run_id bigint, as_of date, run_ts string",
+    ).withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
+    return first_run, load_runs, indexed, first_day, last_day, len(ordered)
 
 
 def late_arriving_lines(star: Star, schedule: DataFrame) -> DataFrame:
     """Per snapshot run, lines dated on or before its as-of day loaded after it started.
 
-    Each line is matched against the runs as an array filter evaluated in
-    the JVM; only (line, run) pairs that are actually late leave the scan,
-    so there is no join on a range condition. Runs come from the schedule,
-    a small table of weekly runs, in chunks of ``SCHEDULE_CHUNK``.
+    Each line is narrowed to the index range of runs that can count it late
+    (runs describing its day or later, started before it was loaded) with two
+    broadcast lookups on day keys; only that range is expanded and tested
+    exactly. For lines loaded the next night the range is empty, so the
+    work per line is constant and no join forms unrelated pairs. The
+    schedule is a small table of weekly runs and is read on the driver.
     """
+    spark = schedule.sparkSession
     runs = [
-        (r["run_id"], r["as_of"], r["run_ts"])
+        (r["run_id"], r["as_of"], datetime.fromisoformat(r["run_ts"]))
         for r in schedule.select("run_id", "as_of", F.col("run_ts").cast("string").alias("run_ts")).collect()
     ]
-    lines = star.sales.join(star.broadcast_from("dates", valid_days(star.dates)), "transaction_date_key").select(
-        "customer_id", "net_amount", "date_value", "loaded_at"
-    )
-    late_parts = []
-    for i in range(0, len(runs), SCHEDULE_CHUNK):
-        chunk = F.array(
-            *[
-                F.struct(
-                    F.lit(run_id).cast("bigint").alias("run_id"),
-                    F.lit(as_of).alias("as_of"),
-                    F.lit(ts).cast("timestamp_ntz").alias("run_ts"),
-                )
-                for run_id, as_of, ts in runs[i : i + SCHEDULE_CHUNK]
-            ]
+    out_cols = ["run_id", "as_of", "run_ts"]
+    if runs:
+        first_run, load_runs, indexed, first_day, last_day, n_runs = _run_lookup_tables(spark, runs)
+        lines = (
+            star.sales.join(star.broadcast_from("dates", valid_days(star.dates)), "transaction_date_key")
+            .select("customer_id", "net_amount", "date_value", "loaded_at")
+            .join(F.broadcast(first_run), "date_value", "left")
+            # Days before the schedule can be late for every run.
+            .withColumn(
+                "first_run",
+                F.coalesce(F.col("first_run"), F.when(F.col("date_value") < F.lit(first_day), F.lit(0))),
+            )
+            .withColumn("load_day", F.to_date("loaded_at"))
+            .join(F.broadcast(load_runs), "load_day", "left")
         )
-        hits = F.filter(
-            chunk, lambda r: (F.col("date_value") <= r["as_of"]) & (F.col("loaded_at") > r["run_ts"])
+        loaded = F.col("loaded_at")
+        before = F.coalesce(
+            F.col("runs_before")
+            + F.size(F.filter("day_runs", lambda t: t.cast("timestamp_ntz") < loaded)),
+            F.when(F.col("load_day") > F.lit(last_day), F.lit(n_runs)).otherwise(F.lit(0)),
         )
-        late_parts.append(lines.select("customer_id", "net_amount", F.explode(hits.getField("run_id")).alias("run_id")))
-    late = late_parts[0] if late_parts else None
-    for part in late_parts[1:]:
-        late = late.unionByName(part)
-    per_run = late.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("late_lines"),
-        F.sum("net_amount").alias("late_net_amount"),
-        F.count_distinct(F.when(F.col("customer_id") > 0, F.col("customer_id"))).alias("late_customers"),
-    )
-    return (
-        schedule.select("run_id", "as_of", "run_ts")
-        .join(per_run, "run_id", "left")
-        .select(
-            "run_id",
-            "as_of",
-            "run_ts",
-            F.coalesce(F.col("late_lines"), F.lit(0)).cast("bigint").alias("late_lines"),
-            F.coalesce(F.col("late_net_amount"), F.lit(0)).cast(MONEY).alias("late_net_amount"),
-            F.coalesce(F.col("late_customers"), F.lit(0)).cast("bigint").alias("late_customers"),
+        candidates = lines.where(before > F.col("first_run")).select(
+            "customer_id",
+            "net_amount",
+            "date_value",
+            "loaded_at",
+            F.explode(F.sequence(F.col("first_run"), before - 1)).alias("run_index"),
+        )
+        late = (
+            candidates.join(F.broadcast(indexed), "run_index")
+            .where((F.col("date_value") <= F.col("as_of")) & (loaded > F.col("run_ts")))
+        )
+        per_run = late.groupBy("run_id").agg(
+            F.count(F.lit(1)).alias("late_lines"),
+            F.sum("net_amount").alias("late_net_amount"),
+            F.count_distinct(F.when(F.col("customer_id") > 0, F.col("customer_id"))).alias("late_customers"),
+        )
+        base = schedule.select(*out_cols).join(per_run, "run_id", "left")
+    else:
+        base = schedule.select(*out_cols).withColumns(
+            {"late_lines": F.lit(None), "late_net_amount": F.lit(None), "late_customers": F.lit(None)}
         )
+    return base.select(
+        *out_cols,
+        F.coalesce(F.col("late_lines"), F.lit(0)).cast("bigint").alias("late_lines"),
+        F.coalesce(F.col("late_net_amount"), F.lit(0)).cast(MONEY).alias("late_net_amount"),
+        F.coalesce(F.col("late_customers"), F.lit(0)).cast("bigint").alias("late_customers"),
     )
 
 

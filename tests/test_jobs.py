@@ -97,3 +97,27 @@ def test_incremental_snapshot_equals_full_snapshot_after_restart(spark, scratch_
     assert_same_rows(rows_of_spark(final), rows_of_spark(want))
     replay = jobs.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
     assert_same_rows(rows_of_spark(replay), rows_of_spark(want))
+
+
+def test_weekly_trend_equals_history_of_each_day(spark):
+    from storepulse.operators import cohorts
+    from storepulse.plans.multiday import trend_l12m
+
+    star = read_star(spark, os.path.join(data_root(), "sf0.01"))
+    days = [date(2019, 1, 28), date(2020, 2, 29), date(2021, 10, 11)]
+    got = {r["as_of"]: r for r in trend_l12m(star, days).collect()}
+    for d in days:
+        h = cohorts.customer_activity_history(star, d).where((F.col("period") == "L12M") & (F.col("year") == "CY"))
+        want = h.agg(
+            F.count_if("is_active").alias("active_customers"),
+            F.count_if("is_known").alias("known_customers"),
+            F.count_if("is_new").alias("new_customers"),
+            F.count_if("is_reactivated").alias("reactivated_customers"),
+            F.count_if("is_lost").alias("lost_customers"),
+            F.sum("revenue").alias("total_revenue"),
+        ).first()
+        row = got[d]
+        for k in ("active_customers", "known_customers", "new_customers", "reactivated_customers", "lost_customers"):
+            assert row[k] == want[k], (d, k)
+        assert row["total_revenue"] == want["total_revenue"]
+        assert row["loyalty_rate"] == pytest.approx(want["active_customers"] / want["known_customers"])
