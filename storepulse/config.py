@@ -11,7 +11,6 @@ DEFAULT_AS_OF = date(2021, 10, 15)
 DEFAULT_RUN_TS = datetime(2021, 10, 15, 6, 0, 0)
 # The weekly snapshot that the intraweek measures take their labels from.
 DEFAULT_SNAPSHOT_AS_OF = date(2021, 10, 11)
-DEFAULT_SNAPSHOT_RUN_TS = datetime(2021, 10, 11, 6, 0, 0)
 
 
 @dataclass(frozen=True)

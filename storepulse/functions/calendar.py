@@ -121,11 +121,6 @@ def period_years(as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> list[PeriodYea
     return out
 
 
-def outer_bounds(ws) -> tuple[date, date]:
-    """Smallest interval holding every given window."""
-    return min(w.start if hasattr(w, "start") else w.known_start for w in ws), max(w.end for w in ws)
-
-
 def period_start_col(period: str, anchor: Column, cfg: KpiConfig = DEFAULT_CONFIG) -> Column:
     """Regular start of ``period`` for a column of anchor days."""
     y = F.year(anchor)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
-from storepulse.functions.calendar import PERIODS, YEARS, period_years
+from storepulse.functions.calendar import period_years
 from storepulse.functions.labels import CHANNELS
 from storepulse.functions.money import from_cents
 from storepulse.operators.channels import eligible_sales
@@ -57,7 +57,7 @@ def _sum(cond: Column, value: str, cast: str | None = None) -> Column:
     return total.cast(cast) if cast else total
 
 
-def _long(wide: DataFrame, choices, fields: list[str], keys=("period", "year")) -> DataFrame:
+def long_by_channel(wide: DataFrame, choices, fields: list[str], keys=("period", "year")) -> DataFrame:
     """Turn ``<choice>__<field>`` columns into one row per choice."""
     structs = [
         F.struct(F.lit(c).alias("channel"), *[F.col(f"{c}__{f}").alias(f) for f in fields]) for c in choices
@@ -109,7 +109,7 @@ def all_channel_kpis(history: DataFrame) -> DataFrame:
     aggs = [a for choice in CHANNEL_CHOICES for a in _kpi_aggregates(choice)]
     zero = {f"{c}__{f}": 0 for c in CHANNEL_CHOICES for f in _COUNTS + _SUMS}
     wide = per_period_year(history, aggs, zero)
-    long = _long(wide, CHANNEL_CHOICES, _COUNTS + _SUMS)
+    long = long_by_channel(wide, CHANNEL_CHOICES, _COUNTS + _SUMS)
     return _with_ratios(long).select("period", "year", "channel", *KPIS)
 
 
@@ -118,7 +118,7 @@ def channel_kpis(history: DataFrame, channel: str = ALL) -> DataFrame:
     if channel not in CHANNEL_CHOICES:
         raise ValueError(f"channel must be one of {CHANNEL_CHOICES}")
     wide = per_period_year(history, _kpi_aggregates(channel), {f"{channel}__{f}": 0 for f in _COUNTS + _SUMS})
-    long = _long(wide, (channel,), _COUNTS + _SUMS)
+    long = long_by_channel(wide, (channel,), _COUNTS + _SUMS)
     return _with_ratios(long).select("period", "year", *KPIS)
 
 
@@ -132,7 +132,7 @@ def total_revenue(history: DataFrame) -> DataFrame:
         for c in CHANNEL_CHOICES
     ]
     wide = per_period_year(history, aggs, {f"{c}__revenue": 0 for c in CHANNEL_CHOICES})
-    return _long(wide, CHANNEL_CHOICES, ["revenue"]).select(
+    return long_by_channel(wide, CHANNEL_CHOICES, ["revenue"]).select(
         "period", "year", "channel", F.col("revenue").cast(MONEY).alias("revenue")
     )
 
@@ -224,7 +224,7 @@ def segment_kpis(history: DataFrame, cohort: str = "reactivated") -> DataFrame:
         ]
     fields = ["customers", "revenue", "tickets", "items"]
     wide = per_period_year(rows, aggs, {f"{c}__{f}": 0 for c in CHANNEL_CHOICES for f in fields})
-    long = _long(wide, CHANNEL_CHOICES, fields)
+    long = long_by_channel(wide, CHANNEL_CHOICES, fields)
     return long.select(
         "period",
         "year",
@@ -282,7 +282,7 @@ def intraweek_kpis(star: Star, labels: DataFrame, as_of: date, cfg: KpiConfig =
         ]
     fields = ["active_customers", "revenue", "tickets", "items"]
     wide = per_period_year(rows, aggs, {f"{c}__{f}": 0 for c in CHANNEL_CHOICES for f in fields})
-    return _long(wide, CHANNEL_CHOICES, fields).select(
+    return long_by_channel(wide, CHANNEL_CHOICES, fields).select(
         "period",
         "year",
         "channel",

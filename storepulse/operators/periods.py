@@ -87,9 +87,3 @@ def retail_calendar(dates: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFr
         )
     )
 
-
-def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """One row per day from ``first`` to ``last`` (column ``date_value``)."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))).alias("date_value")
-    )

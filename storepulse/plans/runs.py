@@ -12,13 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.config import (
-    DEFAULT_AS_OF,
-    DEFAULT_CONFIG,
-    DEFAULT_RUN_TS,
-    DEFAULT_SNAPSHOT_AS_OF,
-    DEFAULT_SNAPSHOT_RUN_TS,
-)
+from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SNAPSHOT_AS_OF
 from storepulse.operators import acquisition as acq
 from storepulse.operators import approx, channels, cohorts, measures, periods, quality, reports, snapshot
 from storepulse.plans import jobs, multiday
@@ -358,4 +352,4 @@ def run_daily_customers_approx(spark: SparkSession, star_path: str) -> DataFrame
     return approx.daily_customers_approx(channels.eligible_sales(read_star(spark, star_path)))
 
 
-__all__ = [name for name in dir() if name.startswith("run_")] + ["job_target", "DEFAULT_CONFIG"]
+__all__ = [name for name in dir() if name.startswith("run_")] + ["job_target"]

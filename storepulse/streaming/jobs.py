@@ -25,7 +25,7 @@ from storepulse.functions.calendar import period_years, windows
 from storepulse.functions.labels import channel_label
 from storepulse.operators.channels import CY_REGULAR, eligible_sales, label_columns
 from storepulse.operators.cohorts import per_period_year
-from storepulse.operators.measures import CHANNEL_CHOICES, _long
+from storepulse.operators.measures import CHANNEL_CHOICES, long_by_channel
 from storepulse.sources.star import FACT_SALES, read_star
 from storepulse.sources.tables import materialize
 from storepulse.streaming.sinks import add_into, latest_batch_table, upsert_into
@@ -214,7 +214,7 @@ def intraweek_kpi_stream(
         cond = F.lit(True) if c == "All" else F.coalesce(F.col("label") == c, F.lit(False))
         aggs += [F.sum(F.when(cond, F.col(f)).otherwise(0)).alias(f"{c}__{f}") for f in fields]
     wide = per_period_year(table, aggs, {f"{c}__{f}": 0 for c in CHANNEL_CHOICES for f in fields})
-    return _long(wide, CHANNEL_CHOICES, fields).select(
+    return long_by_channel(wide, CHANNEL_CHOICES, fields).select(
         "period",
         "year",
         "channel",
