@@ -101,14 +101,20 @@ def qualifying_new_customers(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
-def first_season_candidates(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
+def first_season_candidates(
+    star: Star, cfg: KpiConfig = DEFAULT_CONFIG, qualified_only: bool = True
+) -> DataFrame:
     """First-season lines of qualifying customers at main stores with known products.
 
     Everything of the first-season rule except the shared-card screen. Adds
     ``first_purchase_date_key``, ``first_season_id``, ``department_code`` and
-    ``category_age_desc``.
+    ``category_age_desc``. With ``qualified_only=False`` the lines of every
+    main-source customer are kept, for profiles kept up to date before the
+    customer qualifies.
     """
-    seasons = customer_seasons(star, cfg).join(qualifying_new_customers(star, cfg), "customer_id", "left_semi")
+    seasons = customer_seasons(star, cfg)
+    if qualified_only:
+        seasons = seasons.join(qualifying_new_customers(star, cfg), "customer_id", "left_semi")
     main_stores = star.stores.where(F.col("data_source") == F.lit(cfg.main_source)).select("store_id")
     products = star.products.select("product_id", "department_code", "category_age_desc")
     lines = (

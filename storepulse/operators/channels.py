@@ -157,18 +157,18 @@ def presence_column(group: tuple[str, str]) -> str:
     return f"has_{group[0].lower()}_{group[1]}"
 
 
-def channel_labels(
+def channel_sums(
     star: Star,
     as_of: date,
     groups: tuple[tuple[str, str], ...] = LABEL_GROUPS,
     cfg: KpiConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Channel labels of every buyer for the requested (year, scope) groups.
+    """Online and offline revenue in cents per buyer and window: the label inputs.
 
-    One row per customer with a counted line in any requested window:
-    ``customer_id``, the label columns of each group in snapshot order and a
-    boolean ``has_<year>_<scope>`` telling whether the customer has a line in
-    the widest window of that group. One aggregate computes everything.
+    One row per customer with a counted line in any requested window, with
+    ``on__<label column>`` and ``off__<label column>`` (``long`` cents) per
+    window and the boolean ``has_<year>_<scope>`` per group (a line in the
+    widest window of the group). The sums are additive over sets of lines.
     """
     group_windows = {g: _group_windows(as_of, g, cfg) for g in groups}
     every = [w for ws in group_windows.values() for w in ws]
@@ -186,13 +186,33 @@ def channel_labels(
         sums.append(
             F.max(F.col("date_value").between(F.lit(lo), F.lit(hi))).alias(presence_column(g))
         )
-    per_customer = lines.groupBy("customer_id").agg(*sums)
+    return lines.groupBy("customer_id").agg(*sums)
+
+
+def labels_from_sums(sums: DataFrame, groups: tuple[tuple[str, str], ...] = LABEL_GROUPS) -> DataFrame:
+    """Label columns (and presence flags, when present) from ``channel_sums`` rows."""
     out = [F.col("customer_id")]
     for g in groups:
         for name in label_columns(g):
             out.append(channel_label(F.col(f"on__{name}"), F.col(f"off__{name}")).alias(name))
-    out += [F.col(presence_column(g)) for g in groups]
-    return per_customer.select(*out)
+    out += [F.col(presence_column(g)) for g in groups if presence_column(g) in sums.columns]
+    return sums.select(*out)
+
+
+def channel_labels(
+    star: Star,
+    as_of: date,
+    groups: tuple[tuple[str, str], ...] = LABEL_GROUPS,
+    cfg: KpiConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Channel labels of every buyer for the requested (year, scope) groups.
+
+    One row per customer with a counted line in any requested window:
+    ``customer_id``, the label columns of each group in snapshot order and a
+    boolean ``has_<year>_<scope>`` telling whether the customer has a line in
+    the widest window of that group. One aggregate computes everything.
+    """
+    return labels_from_sums(channel_sums(star, as_of, groups, cfg), groups)
 
 
 def _label_group(star: Star, as_of: date, group: tuple[str, str], cfg: KpiConfig) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SNAPSHOT_AS_OF
 from storepulse.operators import acquisition as acq
 from storepulse.operators import approx, channels, cohorts, measures, periods, quality, reports, snapshot
-from storepulse.plans import jobs, multiday
+from storepulse.plans import incremental, jobs, multiday
 from storepulse.sources.star import read_star, read_table
 from storepulse.sources.tables import output_root, write_version
 
@@ -272,7 +272,7 @@ def run_kpi_snapshot_backfill(spark: SparkSession, star_path: str) -> DataFrame:
 
 def run_kpi_snapshot_incremental(spark: SparkSession, star_path: str) -> DataFrame:
     target = job_target(spark, "kpi_snapshot_incremental", star_path)
-    return jobs.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    return incremental.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
 
 
 def run_snapshot_labels_long(spark: SparkSession, star_path: str) -> DataFrame:

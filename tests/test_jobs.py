@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from storepulse.operators.snapshot import SNAPSHOT_COLUMNS, customers_kpi
-from storepulse.plans import jobs
+from storepulse.plans import incremental, jobs
 from storepulse.sources.star import SchemaMismatch, read_star, read_table
 from storepulse.sources.tables import committed_versions, read_latest, write_version
 from tests.conftest import data_root
@@ -89,13 +89,13 @@ def test_backfill_equals_weekly_snapshots_and_resumes(spark, scratch_dir):
 def test_incremental_snapshot_equals_full_snapshot_after_restart(spark, scratch_dir):
     star_path = small_star_path()
     target = os.path.join(scratch_dir, "incremental")
-    jobs.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS, max_batches=3)
-    done, high_water, _ = jobs._progress(spark, target)
-    assert done == 3 and high_water is not None
-    final = jobs.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    incremental.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS, max_batches=3)
+    state = incremental.progress(spark, target)
+    assert state["batch"] == 3 and state["max_loaded_at"] is not None
+    final = incremental.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
     want = customers_kpi(read_star(spark, star_path), DEFAULT_AS_OF, DEFAULT_RUN_TS)
     assert_same_rows(rows_of_spark(final), rows_of_spark(want))
-    replay = jobs.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    replay = incremental.kpi_snapshot_incremental(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
     assert_same_rows(rows_of_spark(replay), rows_of_spark(want))
 
 
