@@ -41,8 +41,21 @@ def fact_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint: str, spark: SparkSession, state_partitions: int | None) -> None:
+    """Process everything landed so far, then stop.
+
+    ``state_partitions`` sets the number of state partitions of a new
+    query (Spark keeps it in the checkpoint for later runs); by default the
+    session's shuffle partition count applies.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -55,6 +68,7 @@ def daily_revenue_stream(
     target: str,
     cfg: KpiConfig = DEFAULT_CONFIG,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Daily online and offline revenue, tickets, items and buyers, kept current.
 
@@ -85,7 +99,7 @@ def daily_revenue_stream(
     )
     fields = ["online_revenue", "offline_revenue", "tickets", "items", "customers"]
     sink = add_into(f"{target}/daily", ["date_value"], fields)
-    _run(values.unionByName(tickets).unionByName(buyers).writeStream.foreachBatch(sink), f"{target}/_checkpoint")
+    _run(values.unionByName(tickets).unionByName(buyers).writeStream.foreachBatch(sink), f"{target}/_checkpoint", spark, state_partitions)
     table = latest_batch_table(spark, f"{target}/daily")
     if table is None:
         raise FileNotFoundError(f"no daily table under {target}")
@@ -107,6 +121,7 @@ def channel_labels_stream(
     as_of: date,
     cfg: KpiConfig = DEFAULT_CONFIG,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """CY regular channel labels per customer, upserted as lines stream in.
 
@@ -134,7 +149,7 @@ def channel_labels_stream(
         )
 
     sink = upsert_into(f"{target}/labels", ["customer_id"], to_labels)
-    _run(totals.writeStream.outputMode("update").foreachBatch(sink), f"{target}/_checkpoint")
+    _run(totals.writeStream.outputMode("update").foreachBatch(sink), f"{target}/_checkpoint", spark, state_partitions)
     table = latest_batch_table(spark, f"{target}/labels")
     if table is None:
         raise FileNotFoundError(f"no label table under {target}")
@@ -150,6 +165,7 @@ def intraweek_kpi_stream(
     as_of: date,
     cfg: KpiConfig = DEFAULT_CONFIG,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Intraweek KPIs per (period, year, channel) kept current as lines stream in.
 
@@ -205,7 +221,7 @@ def intraweek_kpi_stream(
         labelled = batch.join(snap, "customer_id", "left").select("period", "year", label.alias("label"), *fields)
         adder(labelled, batch_id)
 
-    _run(values.unionByName(tickets).unionByName(buyers).writeStream.foreachBatch(sink), f"{target}/_checkpoint")
+    _run(values.unionByName(tickets).unionByName(buyers).writeStream.foreachBatch(sink), f"{target}/_checkpoint", spark, state_partitions)
     table = latest_batch_table(spark, f"{target}/measures")
     if table is None:
         table = spark.createDataFrame([], "period string, year string, label string, active_customers bigint, revenue decimal(28,2), tickets bigint, items bigint")
