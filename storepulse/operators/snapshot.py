@@ -64,7 +64,8 @@ def label_snapshot(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) ->
     profile, for reports that read labels only.
     """
     labels = channel_labels(star, as_of, LABEL_GROUPS, cfg).select("customer_id", *ALL_LABEL_COLUMNS)
-    return star.customers.select("customer_id").distinct().join(labels, "customer_id", "left")
+    # customer_id is the dimension's key, so no de-duplication is needed.
+    return star.customers.select("customer_id").join(labels, "customer_id", "left")
 
 
 def latest_kpi_rows(snapshot: DataFrame, n: int = 10) -> DataFrame:
