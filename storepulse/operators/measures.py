@@ -198,9 +198,15 @@ def yoy_variance(kpis: DataFrame) -> DataFrame:
     return _variance(kpis, ["period"])
 
 
-def kpi_scorecard(history: DataFrame) -> DataFrame:
-    """The dashboard as one table: period x channel x KPI with CY, PY and variance (192 rows)."""
-    return _variance(all_channel_kpis(history), ["period", "channel"])
+def kpi_scorecard(history: DataFrame, periods: tuple[str, ...] | None = None) -> DataFrame:
+    """The dashboard as one table: period x channel x KPI with CY, PY and variance.
+
+    192 rows for the four periods; ``periods`` keeps only the given ones.
+    """
+    kpis = all_channel_kpis(history)
+    if periods is not None:
+        kpis = kpis.where(F.col("period").isin(*periods))
+    return _variance(kpis, ["period", "channel"])
 
 
 def segment_kpis(history: DataFrame, cohort: str = "reactivated") -> DataFrame:
