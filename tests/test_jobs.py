@@ -121,3 +121,32 @@ def test_weekly_trend_equals_history_of_each_day(spark):
             assert row[k] == want[k], (d, k)
         assert row["total_revenue"] == want["total_revenue"]
         assert row["loyalty_rate"] == pytest.approx(want["active_customers"] / want["known_customers"])
+
+
+def test_label_sweep_equals_pairing_every_day_with_its_windows(spark):
+    from storepulse.functions.calendar import windows
+    from storepulse.functions.labels import channel_label
+    from storepulse.operators.channels import ALL_LABEL_COLUMNS
+    from storepulse.plans.multiday import customer_days, label_days_span, labels_by_as_of
+
+    star = read_star(spark, os.path.join(data_root(), "sf0.01"))
+    as_ofs = [r["as_of"] for r in read_table(spark, os.path.join(data_root(), "sf0.01"), "refresh_schedule").select("as_of").distinct().collect()]
+    days = customer_days(star, *label_days_span(as_ofs))
+    got = labels_by_as_of(star, as_ofs, days=days)
+    # Brute force: every (customer, day) against every as-of day's 16 windows.
+    rows = []
+    for a in as_ofs:
+        ws = {w.label_column: w for w in windows(a)}
+        rows.append((a, *[x for c in ALL_LABEL_COLUMNS for x in (ws[c].start, ws[c].end)]))
+    cols = ["as_of"] + [f"{b}__{c}" for c in ALL_LABEL_COLUMNS for b in ("s", "e")]
+    grid = spark.createDataFrame(rows, ", ".join(f"{c} date" for c in cols))
+    d = F.col("date_value")
+    sums = []
+    for c in ALL_LABEL_COLUMNS:
+        inside = d.between(F.col(f"s__{c}"), F.col(f"e__{c}"))
+        sums += [F.sum(F.when(inside, F.col("on")).otherwise(0)).alias(f"on__{c}"), F.sum(F.when(inside, F.col("off")).otherwise(0)).alias(f"off__{c}")]
+    brute = days.crossJoin(grid).groupBy("as_of", "customer_id").agg(*sums).select(
+        "as_of", "customer_id", *[channel_label(F.col(f"on__{c}"), F.col(f"off__{c}")).alias(c) for c in ALL_LABEL_COLUMNS]
+    )
+    brute = brute.where(F.greatest(*[F.col(c).isNotNull() for c in ALL_LABEL_COLUMNS]))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(brute))
