@@ -150,3 +150,30 @@ def test_label_sweep_equals_pairing_every_day_with_its_windows(spark):
     )
     brute = brute.where(F.greatest(*[F.col(c).isNotNull() for c in ALL_LABEL_COLUMNS]))
     assert_same_rows(rows_of_spark(got), rows_of_spark(brute))
+
+
+def test_weekly_job_stores_snapshot_audit_and_sample(spark, scratch_dir):
+    star_path = small_star_path()
+    target = os.path.join(scratch_dir, "weekly")
+    result = jobs.weekly_kpi_refresh(spark, star_path, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    want = customers_kpi(read_star(spark, star_path), DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    assert_same_rows(rows_of_spark(read_latest(spark, target)), rows_of_spark(want))
+    log = jobs.read_audit_log(spark, target).collect()
+    assert len(log) == 1 and log[0]["rows_written"] == want.count()
+    assert log[0]["started_at"] == DEFAULT_RUN_TS and log[0]["ended_at"] >= DEFAULT_RUN_TS
+    sample = [r["customer_id"] for r in result.sample.collect()]
+    smallest = [r["customer_id"] for r in want.orderBy("customer_id").limit(10).collect()]
+    assert sample == smallest
+
+
+def test_audit_duration_is_cut_to_whole_seconds(spark):
+    from storepulse.operators.snapshot import refresh_audit
+
+    snap = spark.range(7)
+    row = refresh_audit(
+        snap, date(2020, 10, 15), datetime(2020, 10, 15, 6, 0, 0, 900000), datetime(2020, 10, 15, 6, 2, 5, 100000)
+    ).first()
+    assert (row["rows_written"], row["duration_seconds"], row["duration_minutes"]) == (7, 125, 2)
+    assert (row["cy_l12m_start"], row["cy_fytd_start"], row["cy_std_start"], row["cy_ytd_start"]) == (
+        date(2019, 10, 15), date(2020, 2, 1), date(2020, 8, 1), date(2020, 1, 1)
+    )
