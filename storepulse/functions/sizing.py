@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit under which a dimension side is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Row limit under which a side of a join is shipped to every task.
+BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the side
-    is returned unmarked and Spark plans a shuffle join (with adaptive skew
-    handling) instead.
+    The rows are counted task by task, without reading columns that the count
+    does not need. Beyond the bound the side is returned unmarked and Spark
+    plans a shuffle join (with adaptive skew handling) instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.functions.sizing import BROADCAST_ROWS
+
 FACT_SALES = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -119,18 +121,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return check_schema(df, STAR_SCHEMAS[name], name)
 
 
-# A dimension with at most this many rows is shipped whole to every task.
-BROADCAST_ROWS = 2_000_000
-
-
 @dataclass(frozen=True)
 class Star:
     """The six star tables of the weekly refresh (lazy DataFrames).
 
     ``broadcast_from`` decides once per star and dimension whether that
-    dimension is small enough to broadcast: it reads at most
-    ``BROADCAST_ROWS + 1`` rows of the whole table, and any projection,
-    filter or join-reduced part of the table inherits the bound.
+    dimension is small enough to broadcast: it counts the rows of the whole
+    table, and any projection, filter or join-reduced part inherits the bound.
     """
 
     sales: DataFrame
@@ -149,7 +146,7 @@ class Star:
         """Whether the dimension ``table`` has at most ``BROADCAST_ROWS`` rows."""
         if table not in self._small:
             df = getattr(self, table)
-            self._small[table] = df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+            self._small[table] = df.count() <= BROADCAST_ROWS
         return self._small[table]
 
     def broadcast_from(self, table: str, df: DataFrame) -> DataFrame:
