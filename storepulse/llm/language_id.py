@@ -25,9 +25,15 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     """A sample of text for each value of ``lang``, at most ``SAMPLE_TEXTS`` excerpts long.
 
     Texts are chosen by a hash of ``order``, so the choice depends on nothing
-    else. Rows without a text or a language are left out.
+    else. Rows without a text or a language are left out. Each language is first
+    thinned to a few times the texts wanted, so a common one is no more work for
+    the task that ranks it than a rare one.
     """
-    some = labelled.filter(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0)).select(
+    sizes = labelled.groupBy(F.col(lang).alias("name")).agg((F.count("*") / (4 * SAMPLE_TEXTS)).alias("excess"))
+    thinned = labelled.join(F.broadcast(sizes), F.col(lang) == F.col("name")).filter(
+        F.pmod(F.xxhash64(F.lit("thin"), order), F.greatest(F.ceil("excess"), F.lit(1))) == 0
+    )
+    some = thinned.filter(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0)).select(
         F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(order).alias("at")
     )
     place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY at, text)")
