@@ -2,10 +2,10 @@
 
 Lines are parsed the way log messages are. The tree leads from a line's number of
 words over its leading words to a leaf; in the leaf, lines that agree on most
-words become one template, with a wildcard where they differ. Words with digits
-are wildcards from the start, so dates and counters never tell lines apart. A
-template met in several documents is boilerplate or copied text: its lines stay
-in the first document that has them and go from all others.
+words become one template, with a wildcard where they differ. What follows the
+first digit of a word is a wildcard from the start, so dates and counters never
+tell lines apart. A template met in several documents is boilerplate or copied
+text: its lines stay in the first document that has them and go from all others.
 
 Equal lines are counted as one before the leaves are parsed, and only leaves
 with different lines are parsed at all. A leaf with very many of them is split by
@@ -31,9 +31,11 @@ DEPTH, DEEPER, CROWD = 3, 12, 500
 
 def masked_lines(docs: DataFrame, least_words: int) -> DataFrame:
     """One row per line of at least ``least_words`` words: ``doc``, ``pos``, ``n`` words, ``line``, hashes."""
-    lines = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    masked = F.regexp_replace(F.regexp_replace("line", r"\S*[0-9]\S*", WILDCARD), r"\s+", " ")
-    lines = lines.select("doc", "pos", F.trim(masked).alias("line"))
+    # Whole texts are masked before they are split, and split by an outer explode: Spark then does it once.
+    masked = F.regexp_replace("text", r"[0-9]\S*+", WILDCARD)
+    masked = F.regexp_replace(masked, r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " ")
+    lines = docs.select(F.col("doc_id").alias("doc"), F.posexplode_outer(F.split(masked, "\n")).alias("pos", "line"))
+    lines = lines.select("doc", "pos", F.trim("line").alias("line"))
     blanks = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit("")))
     lines = lines.withColumn("n", blanks + 1).filter(F.col("n") >= least_words)
     leaf = [F.xxhash64("n", F.substring_index("line", " ", depth)) for depth in (DEPTH, DEEPER)]
