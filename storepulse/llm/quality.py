@@ -128,16 +128,17 @@ def fit_features(features: np.ndarray, labels: np.ndarray, vectors: np.ndarray,
     return QualityModel(vectors, mean, scale, layers, temperature)
 
 
-def train_quality_model(labelled: DataFrame, seed: int = 0) -> QualityModel:
-    """Fit a model to ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def train_quality_model(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
+    """Fit a model to the texts of ``docs`` under ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-    At most ``SAMPLE_TEXTS`` rows are used, chosen by a hash of ``doc_id``; rows
-    without a label are left out. With no row to learn from, every text scores 0.5.
+    At most ``SAMPLE_TEXTS`` labels are used, chosen by a hash of ``doc_id``; other
+    values of ``label`` are left out. With no text to learn from, every text
+    scores 0.5.
     """
-    known = labelled.filter("label IN (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = known.select("doc_id", "label").orderBy(*order).limit(SAMPLE_TEXTS).select("doc_id").distinct()
-    sample = stored(known.join(F.broadcast(chosen), "doc_id").withColumn("at", order[0]), "labelled-sample")
+    known = labels.filter("label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    at = F.xxhash64("doc_id").alias("at")
+    chosen = F.broadcast(known.select("doc_id", "label", at).orderBy("at", "doc_id", "label").limit(SAMPLE_TEXTS))
+    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled-sample")
     excerpts = sample.select("at", F.substring("text", 1, CONTEXT_CHARS).alias("text")).toPandas()
     if excerpts.empty:
         layers = [np.zeros((WIDTH + 1, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]

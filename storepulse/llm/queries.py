@@ -118,8 +118,8 @@ def benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A model of ``labels.quality``, learned from four fifths of the documents."""
-    known = labels.select("doc_id", F.col("quality").alias("label"))
-    return train_quality_model(docs.select("doc_id", "text").join(known, "doc_id").filter(_remainder(5) != 0))
+    known = labels.filter(_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return train_quality_model(docs, known)
 
 
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
