@@ -64,8 +64,7 @@ def _season_days(star: Star, cfg: KpiConfig) -> DataFrame:
 
 
 def _season_match(lines: DataFrame, seasons: DataFrame) -> DataFrame:
-    cond = (lines["customer_id"] == seasons["customer_id"]) & (lines["season_id"] == seasons["first_season_id"])
-    return lines.join(seasons, cond).drop(seasons["customer_id"])
+    return lines.join(seasons.withColumn("season_id", F.col("first_season_id")), ["customer_id", "season_id"])
 
 
 def first_season_tickets(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -80,14 +79,8 @@ def first_season_tickets(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFra
     lines = lines.join(star.broadcast_from("dates", _season_days(star, cfg)), "transaction_date_key")
     seasons = customer_seasons(star, cfg)
     keys = ["customer_id", "transaction_id", "first_purchase_date_key", "first_season_id"]
-    if star.is_small("customers"):
-        matched = _season_match(lines, F.broadcast(seasons))
-        tickets = matched.groupBy(*keys).agg(F.sum("net_amount").alias("net_total"))
-    else:
-        per_ticket = lines.groupBy("customer_id", "transaction_id", "season_id").agg(
-            F.sum("net_amount").alias("net_total")
-        )
-        tickets = _season_match(per_ticket, seasons)
+    per_ticket = lines.groupBy("customer_id", "transaction_id", "season_id").agg(F.sum("net_amount").alias("net_total"))
+    tickets = _season_match(per_ticket, star.broadcast_from("customers", seasons))
     return tickets.select(*keys, "net_total")
 
 

@@ -37,11 +37,12 @@ from storepulse.functions.money import cents, from_cents
 from storepulse.operators.acquisition import first_season_candidates, first_season_tickets, with_segments
 from storepulse.operators.channels import ALL_LABEL_COLUMNS, LABEL_GROUPS, channel_sums, labels_from_sums
 from storepulse.operators.snapshot import PROFILE_COLUMNS, SNAPSHOT_COLUMNS
-from storepulse.sources.star import Star, read_star, read_table
+from storepulse.sources.star import Star, read_star
 from storepulse.sources.tables import committed_versions, read_version, write_version
 
 TICKET_KEYS = ["customer_id", "transaction_id"]
 PROFILE_KEYS = ["customer_id", "customer_code", "first_purchase_date_key", "first_season_id"]
+STATES = ["tickets", "profile", "labels", "screen", "snapshot"]
 PROFILE_SUMS = ["revenue", "online", "offline", "baby", "kids", "womens", "mens"]
 
 
@@ -53,15 +54,12 @@ def ticket_contributions(star: Star, cfg: KpiConfig) -> DataFrame:
 
 
 def profile_contributions(star: Star, cfg: KpiConfig) -> DataFrame:
-    """First-season profile sums per (customer, code) of the star's lines, before qualification."""
-    dedupe = (
-        star.cards.groupBy("card_number")
-        .agg(F.max("customer_id").alias("customer_code"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("customer_code")
-        .distinct()
-    )
-    lines = first_season_candidates(star, cfg, qualified_only=False).join(dedupe, "customer_code", "left_anti")
+    """First-season profile sums per (customer, code) of the star's lines.
+
+    Neither qualification nor the shared-card screen is applied yet: both can
+    change for lines that are already in the state.
+    """
+    lines = first_season_candidates(star, cfg, qualified_only=False)
     amount = cents(F.col("net_amount"))
     online = F.col("store_id").startswith(cfg.first_season_online_prefix)
     dept = F.col("department_code")
@@ -82,6 +80,17 @@ def profile_contributions(star: Star, cfg: KpiConfig) -> DataFrame:
     )
 
 
+def shared_card_codes(star: Star) -> DataFrame:
+    """Codes that the shared-card screen excludes from the first-season profile."""
+    return (
+        star.cards.groupBy("card_number")
+        .agg(F.max("customer_id").alias("customer_code"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("customer_code")
+        .distinct()
+    )
+
+
 def label_contributions(star: Star, as_of: date, cfg: KpiConfig) -> DataFrame:
     """Online and offline cents per customer and window of ``as_of``."""
     sums = channel_sums(star, as_of, LABEL_GROUPS, cfg)
@@ -143,11 +152,9 @@ def snapshot_rows(
     )
 
 
-def loaded_at_batches(spark: SparkSession, star_path: str, months: int = 12) -> list[datetime]:
+def loaded_at_batches(sales: DataFrame, months: int = 12) -> list[datetime]:
     """Upper bounds (exclusive) of consecutive loaded_at batches of ``months`` months each."""
-    span = read_table(spark, star_path, "fact_sales").agg(
-        F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")
-    ).first()
+    span = sales.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first()
     if span[0] is None:
         return []
     lo, hi = datetime.fromisoformat(span[0]), datetime.fromisoformat(span[1])
@@ -179,61 +186,78 @@ def kpi_snapshot_incremental(
     batch_months: int = 12,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Process the batches not yet committed at ``target`` and return the stored snapshot.
+    """Add all lines loaded since the last run to ``target`` and return the stored snapshot.
 
-    ``max_batches`` stops after that many batches, as a scheduler would
-    between runs; the next call resumes after the last committed batch.
+    A run takes the lines whose ``loaded_at`` lies above the recorded mark, in
+    batches of ``batch_months``, and rebuilds the customers they touch. With them
+    it rebuilds customers that are new in the dimension and those with a loyalty
+    code whose cards have become shared or stopped being so. With nothing new it
+    writes nothing. ``max_batches`` stops after that many batches; the next call
+    goes on from there.
     """
     target = target.rstrip("/")
     star = read_star(spark, star_path)
     state = progress(spark, target) or {"batch": 0, "max_loaded_at": None}
-    read = {k: (read_version(spark, state[k]) if state.get(k) else None) for k in ("tickets", "profile", "labels", "snapshot")}
-    done = 0
-    bounds = loaded_at_batches(spark, star_path, batch_months)
-    for index, upper in enumerate(bounds, start=1):
-        if index <= state["batch"]:
+    read = {k: (read_version(spark, state[k]) if state.get(k) else None) for k in STATES}
+    sales = star.sales
+    if state["max_loaded_at"]:
+        sales = sales.where(F.col("loaded_at") > F.lit(state["max_loaded_at"]).cast("timestamp_ntz"))
+    bounds = loaded_at_batches(sales, batch_months)
+    for upper in bounds[:max_batches] or [datetime.max.replace(microsecond=0)]:
+        # Lines of earlier batches lie below the mark, which moves with each.
+        batch = sales.where(F.col("loaded_at") < F.lit(upper.isoformat(sep=" ")).cast("timestamp_ntz"))
+        if state["max_loaded_at"]:
+            batch = batch.where(F.col("loaded_at") > F.lit(state["max_loaded_at"]).cast("timestamp_ntz"))
+        mark = batch.agg(F.max("loaded_at").cast("string")).first()[0]
+        if mark is None and bounds:
             continue
-        if max_batches is not None and done >= max_batches:
-            break
-        lower = bounds[index - 2] if index > 1 else None
-        batch = star.sales.where(F.col("loaded_at") < F.lit(upper.isoformat(sep=" ")).cast("timestamp_ntz"))
-        if lower is not None:
-            batch = batch.where(F.col("loaded_at") >= F.lit(lower.isoformat(sep=" ")).cast("timestamp_ntz"))
-        part = star.with_sales(batch)
-        paths = {
-            "tickets": write_version(
-                _add(read["tickets"], ticket_contributions(part, cfg), TICKET_KEYS, ["net"]), f"{target}/tickets"
-            ),
-            "profile": write_version(
-                _add(read["profile"], profile_contributions(part, cfg), PROFILE_KEYS, PROFILE_SUMS, ["first_key"], ["last_key"]),
-                f"{target}/profile",
-            ),
-        }
-        label_delta = label_contributions(part, as_of, cfg)
-        label_sums = [c for c in label_delta.columns if c != "customer_id"]
-        paths["labels"] = write_version(_add(read["labels"], label_delta, ["customer_id"], label_sums), f"{target}/labels")
-        states = {k: read_version(spark, v) for k, v in paths.items()}
+        screen = shared_card_codes(star)
         changed = batch.where(F.col("customer_id") > 0).select("customer_id")
+        profiled = batch
         if read["snapshot"] is None:
             changed = changed.unionByName(star.customers.select("customer_id"))
+        else:
+            added = star.customers.join(read["snapshot"], "customer_id", "left_anti").select("customer_id")
+            turned = screen.exceptAll(read["screen"]).union(read["screen"].exceptAll(screen))
+            turned = read["profile"].join(turned, "customer_code", "left_semi").select("customer_id")
+            changed = changed.unionByName(added).unionByName(turned)
+            if not added.isEmpty():
+                # Their earlier lines had no first purchase to be compared with until now.
+                below = F.col("loaded_at") <= F.lit(state["max_loaded_at"]).cast("timestamp_ntz")
+                earlier = star.sales.where(below).join(added, "customer_id", "left_semi")
+                profiled = batch.unionByName(earlier)
         changed = changed.distinct()
+        if mark is None and changed.isEmpty():
+            break
+        part = star.with_sales(profiled)
+        label_delta = label_contributions(star.with_sales(batch), as_of, cfg)
+        label_sums = [c for c in label_delta.columns if c != "customer_id"]
+        tickets = _add(read["tickets"], ticket_contributions(part, cfg), TICKET_KEYS, ["net"])
+        profile = _add(
+            read["profile"], profile_contributions(part, cfg), PROFILE_KEYS, PROFILE_SUMS, ["first_key"], ["last_key"]
+        )
+        paths = {
+            "tickets": write_version(tickets, f"{target}/tickets"),
+            "profile": write_version(profile, f"{target}/profile"),
+            "labels": write_version(_add(read["labels"], label_delta, ["customer_id"], label_sums), f"{target}/labels"),
+            "screen": write_version(screen, f"{target}/screen"),
+        }
+        states = {k: read_version(spark, v) for k, v in paths.items()}
         customers = star.customers.join(changed, "customer_id", "left_semi")
-        fresh = snapshot_rows(customers, states["tickets"], states["profile"], states["labels"], run_ts, cfg)
+        counted = states["profile"].join(states["screen"], "customer_code", "left_anti")
+        fresh = snapshot_rows(customers, states["tickets"], counted, states["labels"], run_ts, cfg)
         if read["snapshot"] is not None:
             fresh = read["snapshot"].join(changed, "customer_id", "left_anti").unionByName(fresh)
         paths["snapshot"] = write_version(fresh.select(*SNAPSHOT_COLUMNS), f"{target}/snapshot")
-        mark = batch.agg(F.max("loaded_at").cast("string")).first()[0]
-        high = max(filter(None, [state["max_loaded_at"], mark]), default=None)
-        state = {"batch": index, "max_loaded_at": high, **paths}
+        state = {"batch": state["batch"] + 1, "max_loaded_at": mark or state["max_loaded_at"], **paths}
+        columns = ["batch", "max_loaded_at", *STATES]
         write_version(
             spark.createDataFrame(
-                [(index, high, paths["tickets"], paths["profile"], paths["labels"], paths["snapshot"])],
-                "batch int, max_loaded_at string, tickets string, profile string, labels string, snapshot string",
+                [tuple(state[c] for c in columns)], "batch int, " + ", ".join(f"{c} string" for c in columns[1:])
             ),
             f"{target}/_progress",
         )
         read = {k: read_version(spark, v) for k, v in paths.items()}
-        done += 1
     if read["snapshot"] is None:
         raise FileNotFoundError(f"no snapshot under {target}")
     return read["snapshot"]

@@ -82,10 +82,46 @@ def test_backfill_equals_weekly_snapshots_and_resumes(spark, scratch_dir):
         got = history.where(F.col("as_of") == F.lit(a)).select(*SNAPSHOT_COLUMNS)
         assert_same_rows(rows_of_spark(got), rows_of_spark(want))
     again = jobs.kpi_snapshot_backfill(spark, star_path, target, chunk_size=2)
-    assert len(committed_versions(spark, target)) == 2
+    assert len(committed_versions(spark, target)) == 4, "a run after a finished one writes every day anew"
     assert again.count() == history.count()
 
 
+def _star_with(spark, folder, changes):
+    """A copy of the small star in which ``changes`` maps tables to functions of their rows."""
+    for name in ("fact_sales", "dim_customer", "dim_date", "dim_store", "dim_product", "customer_cards"):
+        df = read_table(spark, small_star_path(), name)
+        changes.get(name, lambda rows: rows)(df).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_incremental_snapshot_takes_late_lines_new_customers_and_shared_cards(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "live")
+    newest = read_table(spark, small_star_path(), "dim_customer").agg(F.max("customer_id")).first()[0]
+    buyers = read_table(spark, small_star_path(), "fact_sales").where("customer_code IS NOT NULL")
+    codes = [r[0] for r in buyers.select("customer_code").distinct().orderBy("customer_code").limit(40).collect()]
+    before = _star_with(
+        spark,
+        os.path.join(scratch_dir, "before"),
+        {
+            "fact_sales": lambda df: df.where("loaded_at < timestamp_ntz'2021-07-01 00:00:00'"),
+            "dim_customer": lambda df: df.where(F.col("customer_id") != newest),
+        },
+    )
+    shared = [(f"shared {c}", c, date(2021, 8, 1)) for c in codes for _ in range(2)]
+    after = _star_with(
+        spark,
+        os.path.join(scratch_dir, "after"),
+        {"customer_cards": lambda df: df.union(spark.createDataFrame(shared, df.schema))},
+    )
+    incremental.kpi_snapshot_incremental(spark, before, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    got = incremental.kpi_snapshot_incremental(spark, after, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    want = customers_kpi(read_star(spark, after), DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+    versions = committed_versions(spark, f"{target}/snapshot")
+    incremental.kpi_snapshot_incremental(spark, after, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    assert committed_versions(spark, f"{target}/snapshot") == versions
+
+
 def test_incremental_snapshot_equals_full_snapshot_after_restart(spark, scratch_dir):
     star_path = small_star_path()
     target = os.path.join(scratch_dir, "incremental")
