@@ -64,10 +64,13 @@ def upsert_into(target: str, keys: list[str], prepare=None):
         applied, previous = _already_applied(spark, target, batch_id)
         if applied:
             return
-        rows = prepare(batch) if prepare else batch
+        # Read twice below; the stateful aggregate behind it must run once.
+        fresh = (prepare(batch) if prepare else batch).persist()
+        rows = fresh
         if previous is not None:
-            kept = read_version(spark, previous).join(rows.select(*keys), keys, "left_anti")
-            rows = kept.unionByName(rows)
+            kept = read_version(spark, previous).join(fresh.select(*keys), keys, "left_anti")
+            rows = kept.unionByName(fresh)
         write_version(rows, target, version=new_version_name(_batch_prefix(batch_id) + "-"))
+        fresh.unpersist()
 
     return apply
