@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import calendar as _calendar
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -121,6 +121,29 @@ def period_years(as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> list[PeriodYea
     return out
 
 
+class Stretches:
+    """The calendar cut at every start and end of some windows.
+
+    No window begins or ends inside a stretch, so lines can be summed per
+    stretch first and those few sums, not the lines, copied into each window.
+    """
+
+    def __init__(self, spans: list[tuple[date, date]]):
+        self.cuts = sorted({start for start, _ in spans} | {end + timedelta(days=1) for _, end in spans})
+
+    def of(self, day: Column) -> Column:
+        """Number of the stretch holding ``day``; 0 is everything before the first window."""
+        return sum(((day >= F.lit(cut)).cast("int") for cut in self.cuts), F.lit(0))
+
+    def starting(self, day: date) -> int:
+        """Number of the stretch that begins on ``day``, a start of a window."""
+        return self.cuts.index(day) + 1
+
+    def after(self, day: date) -> int:
+        """Number of the stretch that follows ``day``, an end of a window."""
+        return self.starting(day + timedelta(days=1))
+
+
 def period_start_col(period: str, anchor: Column, cfg: KpiConfig = DEFAULT_CONFIG) -> Column:
     """Regular start of ``period`` for a column of anchor days."""
     y = F.year(anchor)

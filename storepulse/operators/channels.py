@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
-from storepulse.functions.calendar import PERIODS, Window, windows
+from storepulse.functions.calendar import PERIODS, Stretches, Window, windows
 from storepulse.functions.labels import channel_label
 from storepulse.functions.money import cents, from_cents
 from storepulse.sources.star import FACT_SALES, Star
@@ -103,27 +103,22 @@ def _in(window: Window) -> Column:
     return F.col("date_value").between(F.lit(window.start), F.lit(window.end))
 
 
-def _window_array(ws: list[Window]) -> Column:
-    return F.array(
+def explode_windows(sums: DataFrame, ws: list[Window], stretches: Stretches) -> DataFrame:
+    """One row per row of ``sums`` and window holding its ``stretch`` (adds period, year, scope)."""
+    every = F.array(
         *[
             F.struct(
                 F.lit(w.period).alias("period"),
                 F.lit(w.year).alias("year"),
                 F.lit(w.scope).alias("scope"),
-                F.lit(w.start).alias("start_date"),
-                F.lit(w.end).alias("end_date"),
+                F.lit(stretches.starting(w.start)).alias("_first"),
+                F.lit(stretches.after(w.end)).alias("_after"),
             )
             for w in ws
         ]
     )
-
-
-def explode_windows(lines: DataFrame, ws: list[Window]) -> DataFrame:
-    """One row per line and window containing its day (adds period, year, scope)."""
-    matching = F.filter(
-        _window_array(ws), lambda w: F.col("date_value").between(w["start_date"], w["end_date"])
-    )
-    return lines.select("*", F.inline(matching)).drop("start_date", "end_date")
+    inside = (F.col("stretch") >= F.col("_first")) & (F.col("stretch") < F.col("_after"))
+    return sums.select("*", F.inline(every)).where(inside).drop("stretch", "_first", "_after")
 
 
 def period_sales(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -134,15 +129,23 @@ def period_sales(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> Da
     are 0.00 for a side without lines; non-positive totals are kept.
     """
     ws = windows(as_of, cfg)
+    stretches = Stretches([(w.start, w.end) for w in ws])
     first, last = min(w.start for w in ws), max(w.end for w in ws)
-    lines = eligible_sales(star, cfg, between=(first, last))
     amount = cents(F.col("net_amount"))
+    sums = (
+        eligible_sales(star, cfg, between=(first, last))
+        .groupBy("customer_id", stretches.of(F.col("date_value")).alias("stretch"))
+        .agg(
+            F.sum(F.when(F.col("is_online"), amount).otherwise(0)).alias("on"),
+            F.sum(F.when(~F.col("is_online"), amount).otherwise(0)).alias("off"),
+        )
+    )
     return (
-        explode_windows(lines, ws)
+        explode_windows(sums, ws, stretches)
         .groupBy("customer_id", "period", "year", "scope")
         .agg(
-            from_cents(F.sum(F.when(F.col("is_online"), amount).otherwise(0))).alias("online_revenue"),
-            from_cents(F.sum(F.when(~F.col("is_online"), amount).otherwise(0))).alias("offline_revenue"),
+            from_cents(F.sum("on")).alias("online_revenue"),
+            from_cents(F.sum("off")).alias("offline_revenue"),
         )
     )
 

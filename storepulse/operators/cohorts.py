@@ -14,148 +14,142 @@ For an as-of day and each of the 8 (period, year) pairs a customer is
 These cohort definitions (and counting revenue before returns) are the
 model's decisions, as the dashboard only names the measures.
 
-The history is built in two aggregation levels over the counted lines:
-per ticket, then per customer. Each level is partially aggregated before
-its shuffle, so a customer with a huge number of lines reaches the customer
-level as a few partial rows per task. Lines older than the widest window
-collapse into one row per customer that only carries the first purchase day.
+Every window is a run of whole stretches of the calendar, so lines are summed
+per ticket and stretch, then per customer and stretch, and only those sums (18
+rows a customer at most) are copied into the windows. All shuffles carry a few
+narrow columns, and a measure reads only the sums that it asks for.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
-from storepulse.functions.calendar import PERIODS, YEARS, PeriodYear, period_years
+from storepulse.functions.calendar import PERIODS, YEARS, PeriodYear, Stretches, period_years
 from storepulse.functions.labels import channel_label
 from storepulse.functions.money import cents, from_cents
 from storepulse.operators.acquisition import first_season_activity
 from storepulse.operators.channels import eligible_sales
 from storepulse.sources.star import Star
 
-MONEY = "decimal(28,2)"
-HISTORY_COLUMNS = [
-    "customer_id",
-    "period",
-    "year",
-    "is_active",
-    "is_known",
-    "is_new",
-    "is_reactivated",
-    "is_lost",
-    "channel",
-    "known_channel",
-    "revenue",
-    "tickets",
-    "items",
-]
-
-
-def _between(lo: date, hi: date) -> Column:
-    return F.col("date_value").between(F.lit(lo), F.lit(hi))
-
-
-def customer_period_totals(
-    lines: DataFrame, pairs: list[PeriodYear], with_known: bool = True
-) -> DataFrame:
-    """Per customer and pair: regular and known sums, ticket counts and history flags.
-
-    ``lines`` are counted lines (``eligible_sales``). Columns per pair key
-    ``k``: ``reg_on_k``, ``reg_off_k``, ``items_k``, ``tickets_k`` and, with
-    ``with_known``, ``kn_on_k``, ``kn_off_k``, ``known_k``, ``gap_k``; plus
-    ``first_day``, the customer's earliest counted day over all given lines.
-    """
-    lo = min(p.known_start if with_known else p.regular_start for p in pairs)
-    hi = max(p.end for p in pairs)
-    lines = lines.withColumn("_cents", cents(F.col("net_amount")))
-    amount, qty, online = F.col("_cents"), F.col("quantity"), F.col("is_online")
-    ticket = F.when(_between(lo, hi), F.col("transaction_id")).alias("ticket")
-    level1 = [F.min("date_value").alias("first_day")]
-    level2 = [F.min("first_day").alias("first_day")]
-    for p in pairs:
-        k = p.key
-        reg = _between(p.regular_start, p.end)
-        level1 += [
-            F.sum(F.when(reg & online, amount).otherwise(0)).alias(f"reg_on_{k}"),
-            F.sum(F.when(reg & ~online, amount).otherwise(0)).alias(f"reg_off_{k}"),
-            F.sum(F.when(reg, qty).otherwise(0)).alias(f"items_{k}"),
-            F.max(reg).alias(f"in_reg_{k}"),
-        ]
-        level2 += [
-            F.sum(f"reg_on_{k}").alias(f"reg_on_{k}"),
-            F.sum(f"reg_off_{k}").alias(f"reg_off_{k}"),
-            F.sum(f"items_{k}").alias(f"items_{k}"),
-            F.count_if(F.col(f"in_reg_{k}")).alias(f"tickets_{k}"),
-        ]
-        if with_known:
-            known = _between(p.known_start, p.end)
-            gap = _between(p.known_start, p.regular_start - timedelta(days=1))
-            level1 += [
-                F.sum(F.when(known & online, amount).otherwise(0)).alias(f"kn_on_{k}"),
-                F.sum(F.when(known & ~online, amount).otherwise(0)).alias(f"kn_off_{k}"),
-                F.max(known).alias(f"in_kn_{k}"),
-                F.max(gap).alias(f"in_gap_{k}"),
-            ]
-            level2 += [
-                F.sum(f"kn_on_{k}").alias(f"kn_on_{k}"),
-                F.sum(f"kn_off_{k}").alias(f"kn_off_{k}"),
-                F.max(f"in_kn_{k}").alias(f"known_{k}"),
-                F.max(f"in_gap_{k}").alias(f"gap_{k}"),
-            ]
-    per_ticket = lines.groupBy("customer_id", ticket).agg(*level1)
-    return per_ticket.groupBy("customer_id").agg(*level2)
 
+def _regular_and_known(pairs: list[PeriodYear]) -> Stretches:
+    return Stretches([(start, p.end) for p in pairs for start in (p.known_start, p.regular_start)])
 
-def valid_new_ids(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Customers with at least one valid first-season profile row."""
-    return first_season_activity(star, cfg).select("customer_id").distinct()
 
+def customer_stretches(lines: DataFrame, pairs: list[PeriodYear]) -> DataFrame:
+    """Counted lines summed per customer and stretch of the windows of ``pairs``.
 
-def history_from_totals(totals: DataFrame, newcomers: DataFrame, pairs: list[PeriodYear]) -> DataFrame:
-    """Activity history rows from per-customer totals and the new-customer candidates.
+    ``on``, ``off`` (cents) and ``items``, and per year the column
+    ``tickets_<year>``: tickets whose last stretch within that year's windows is
+    this one. Summed over a window they count each of its tickets once, also
+    tickets with lines on several days.
+    """
+    stretches = _regular_and_known(pairs)
+    day, amount = F.col("date_value"), cents(F.col("net_amount"))
+    # Lines before every window only tell that there was a purchase.
+    ticket = F.when(day >= F.lit(stretches.cuts[0]), F.col("transaction_id"))
+    per_ticket = (
+        lines.where(day <= F.lit(max(p.end for p in pairs)))
+        .groupBy("customer_id", ticket.alias("ticket"), stretches.of(day).alias("stretch"))
+        .agg(
+            F.sum(F.when(F.col("is_online"), amount).otherwise(0)).alias("on"),
+            F.sum(F.when(~F.col("is_online"), amount).otherwise(0)).alias("off"),
+            F.sum("quantity").alias("items"),
+        )
+    )
+    following = F.lead("stretch").over(Window.partitionBy("customer_id", "ticket").orderBy("stretch"))
+    ends = {p.year: stretches.after(p.end) for p in pairs}
+    tickets = [
+        F.count_if((F.col("stretch") < end) & (F.coalesce(F.col("following"), F.lit(end)) >= end)).alias(f"tickets_{year}")
+        for year, end in ends.items()
+    ]
+    return (
+        per_ticket.withColumn("following", following)
+        .groupBy("customer_id", "stretch")
+        .agg(F.sum("on").alias("on"), F.sum("off").alias("off"), F.sum("items").alias("items"), *tickets)
+    )
+
+
+def period_activity(lines: DataFrame, pairs: list[PeriodYear], newcomers: DataFrame | None = None) -> DataFrame:
+    """Activity history rows of counted ``lines`` for each (period, year) in ``pairs``.
 
     ``newcomers`` holds ``customer_id, first_purchase_date`` of validated new
-    customers. Keeps rows that are known or new.
+    customers; without it ``is_new`` is false everywhere. Keeps rows that are
+    known or new.
     """
-    joined = totals.join(newcomers, "customer_id", "full")
-    zero_money = F.lit(0).cast(MONEY)
-    rows = []
-    for p in pairs:
-        k = p.key
-        active = F.coalesce(F.col(f"tickets_{k}"), F.lit(0)) > 0
-        known = F.coalesce(F.col(f"known_{k}"), F.lit(False))
-        gap = F.coalesce(F.col(f"gap_{k}"), F.lit(False))
-        new = F.coalesce(
-            F.col("first_purchase_date").between(F.lit(p.regular_start), F.lit(p.end)), F.lit(False)
+    stretches = _regular_and_known(pairs)
+    sums = customer_stretches(lines, pairs).withColumn("newcomer", F.lit(False))
+    if newcomers is not None:
+        first = newcomers.select(
+            "customer_id", stretches.of(F.col("first_purchase_date")).alias("stretch"), F.lit(True).alias("newcomer")
         )
-        reactivated = active & ~gap & F.coalesce(F.col("first_day") < F.lit(p.known_start), F.lit(False))
-        reg_on, reg_off = F.col(f"reg_on_{k}"), F.col(f"reg_off_{k}")
-        rows.append(
+        sums = sums.unionByName(first, allowMissingColumns=True)
+    windows = F.array(
+        *[
             F.struct(
                 F.lit(p.period).alias("period"),
                 F.lit(p.year).alias("year"),
-                active.alias("is_active"),
-                known.alias("is_known"),
-                new.alias("is_new"),
-                reactivated.alias("is_reactivated"),
-                (known & ~active).alias("is_lost"),
-                channel_label(reg_on, reg_off).alias("channel"),
-                channel_label(F.col(f"kn_on_{k}"), F.col(f"kn_off_{k}")).alias("known_channel"),
-                F.coalesce(from_cents(reg_on + reg_off), zero_money).alias("revenue"),
-                F.coalesce(F.col(f"tickets_{k}"), F.lit(0)).cast("bigint").alias("tickets"),
-                F.coalesce(F.col(f"items_{k}"), F.lit(0)).cast("bigint").alias("items"),
+                F.lit(stretches.starting(p.known_start)).alias("_known"),
+                F.lit(stretches.starting(p.regular_start)).alias("_regular"),
+                F.lit(stretches.after(p.end)).alias("_after"),
             )
+            for p in pairs
+        ]
+    )
+    at, bought = F.col("stretch"), ~F.col("newcomer")
+    regular = at >= F.col("_regular")
+    known = at >= F.col("_known")
+    tickets = F.coalesce(*[F.when(F.col("year") == y, F.col(f"tickets_{y}")) for y in dict.fromkeys(p.year for p in pairs)])
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+    # A customer has few rows by now; placed together, they need no further shuffle.
+    totals = (
+        sums.repartition("customer_id")
+        .select("*", F.inline(windows))
+        .where(at < F.col("_after"))
+        .groupBy("customer_id", "period", "year")
+        .agg(
+            F.max(bought & regular).alias("is_active"),
+            F.max(bought & known).alias("is_known"),
+            F.max(~bought & regular).alias("is_new"),
+            F.max(bought & known & ~regular).alias("gap"),
+            F.max(bought & ~known).alias("before"),
+            total(regular, F.col("on")).alias("on"),
+            total(regular, F.col("off")).alias("off"),
+            total(known, F.col("on")).alias("known_on"),
+            total(known, F.col("off")).alias("known_off"),
+            total(regular, tickets).alias("tickets"),
+            total(regular, F.col("items")).alias("items"),
         )
-    return (
-        joined.select("customer_id", F.inline(F.array(*rows)))
-        .where(F.col("is_known") | F.col("is_new"))
-        .select(*HISTORY_COLUMNS)
+    )
+    return totals.where(F.col("is_known") | F.col("is_new")).select(
+        "customer_id",
+        "period",
+        "year",
+        "is_active",
+        "is_known",
+        "is_new",
+        (F.col("is_active") & ~F.col("gap") & F.col("before")).alias("is_reactivated"),
+        (F.col("is_known") & ~F.col("is_active")).alias("is_lost"),
+        channel_label(F.col("on"), F.col("off")).alias("channel"),
+        channel_label(F.col("known_on"), F.col("known_off")).alias("known_channel"),
+        from_cents(F.col("on") + F.col("off")).alias("revenue"),
+        "tickets",
+        "items",
     )
 
 
+def valid_new_ids(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customers with at least one valid first-season profile row."""
+    return first_season_activity(star, cfg).select("customer_id").distinct()
+
+
 def customer_activity_history(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per (customer, period, year) that is known or new at ``as_of``.
 
@@ -164,7 +158,6 @@ def customer_activity_history(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_
     (distinct transaction ids) and items (units), 0 when none.
     """
     pairs = period_years(as_of, cfg)
-    totals = customer_period_totals(eligible_sales(star, cfg), pairs)
     first_new = min(p.regular_start for p in pairs)
     last_new = max(p.end for p in pairs)
     newcomers = (
@@ -174,7 +167,19 @@ def customer_activity_history(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_
         .select("customer_id", "first_purchase_date")
         .join(valid_new_ids(star, cfg), "customer_id", "left_semi")
     )
-    return history_from_totals(totals, newcomers, pairs)
+    return period_activity(eligible_sales(star, cfg), pairs, newcomers)
+
+
+def buyer_activity(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The activity history without new and reactivated customers.
+
+    Those two flags need the first-season profile and all earlier lines; every
+    other column is that of ``customer_activity_history`` and comes from one scan
+    of the lines dated in the windows.
+    """
+    pairs = period_years(as_of, cfg)
+    span = min(p.known_start for p in pairs), max(p.end for p in pairs)
+    return period_activity(eligible_sales(star, cfg, between=span), pairs).drop("is_new", "is_reactivated")
 
 
 def period_year_grid(spark: SparkSession) -> DataFrame:
@@ -287,8 +292,6 @@ def top_customers_by_revenue(history: DataFrame, n: int = 100) -> DataFrame:
     Ordered by revenue descending, then customer id; Spark keeps only the
     top ``n`` of each pair per task before the shuffle.
     """
-    from pyspark.sql import Window
-
     order = Window.partitionBy("period", "year").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
     return (
         history.where(F.col("is_active"))

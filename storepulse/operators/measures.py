@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import period_years
 from storepulse.functions.labels import CHANNELS
-from storepulse.functions.money import from_cents
 from storepulse.operators.channels import eligible_sales
-from storepulse.operators.cohorts import customer_period_totals, per_period_year, ratio
+from storepulse.operators.cohorts import per_period_year, period_activity, ratio
 from storepulse.sources.star import Star
 
 MONEY = "decimal(28,2)"
@@ -256,27 +255,15 @@ def intraweek_kpis(star: Star, labels: DataFrame, as_of: date, cfg: KpiConfig =
     """
     pairs = period_years(as_of, cfg)
     lo, hi = min(p.regular_start for p in pairs), max(p.end for p in pairs)
-    totals = customer_period_totals(eligible_sales(star, cfg, between=(lo, hi)), pairs, with_known=False)
-    label_cols = {p.key: ("py_" if p.year == "PY" else "") + f"channel_{p.period.lower()}" for p in pairs}
-    snap = labels.select("customer_id", *sorted(set(label_cols.values()))).dropDuplicates(["customer_id"])
-    rows = totals.join(snap, "customer_id", "left").select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p.period).alias("period"),
-                        F.lit(p.year).alias("year"),
-                        F.col(label_cols[p.key]).alias("label"),
-                        (F.col(f"tickets_{p.key}") > 0).alias("active"),
-                        from_cents(F.col(f"reg_on_{p.key}") + F.col(f"reg_off_{p.key}")).alias("revenue"),
-                        F.col(f"tickets_{p.key}").alias("tickets"),
-                        F.col(f"items_{p.key}").alias("items"),
-                    )
-                    for p in pairs
-                ]
-            )
-        )
-    ).where(F.col("active"))
+    activity = period_activity(eligible_sales(star, cfg, between=(lo, hi)), pairs).where(F.col("is_active"))
+    label_cols = {p: ("py_" if p.year == "PY" else "") + f"channel_{p.period.lower()}" for p in pairs}
+    snap = labels.select("customer_id", *label_cols.values()).dropDuplicates(["customer_id"])
+    label = F.coalesce(
+        *[F.when((F.col("period") == p.period) & (F.col("year") == p.year), F.col(c)) for p, c in label_cols.items()]
+    )
+    rows = activity.join(snap, "customer_id", "left").select(
+        "period", "year", label.alias("label"), "revenue", "tickets", "items"
+    )
     aggs = []
     for c in CHANNEL_CHOICES:
         cond = _choice("label", c)

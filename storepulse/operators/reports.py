@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
-from storepulse.functions.calendar import windows
+from storepulse.functions.calendar import Stretches, windows
 from storepulse.operators.channels import eligible_sales, explode_windows
 from storepulse.sources.star import Star
 
@@ -56,13 +56,24 @@ def store_channel_revenue(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONF
     """Revenue, tickets, items and buyers per store in each regular window of ``as_of``."""
     ws = [w for w in windows(as_of, cfg) if w.scope == "regular"]
     lo, hi = min(w.start for w in ws), max(w.end for w in ws)
-    lines = eligible_sales(star, cfg, between=(lo, hi))
-    per_ticket = explode_windows(lines, ws).groupBy(
-        "store_id", "period", "year", "customer_id", "transaction_id"
-    ).agg(
-        F.max("is_online").alias("is_online"),
-        F.sum("net_amount").alias("revenue"),
-        F.sum("quantity").alias("items"),
+    stretches = Stretches([(w.start, w.end) for w in ws])
+    sums = (
+        eligible_sales(star, cfg, between=(lo, hi))
+        .groupBy("store_id", "customer_id", "transaction_id", stretches.of(F.col("date_value")).alias("stretch"))
+        .agg(
+            F.max("is_online").alias("is_online"),
+            F.sum("net_amount").alias("revenue"),
+            F.sum("quantity").alias("items"),
+        )
+    )
+    per_ticket = (
+        explode_windows(sums, ws, stretches)
+        .groupBy("store_id", "period", "year", "customer_id", "transaction_id")
+        .agg(
+            F.max("is_online").alias("is_online"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("items").alias("items"),
+        )
     )
     return per_ticket.groupBy("store_id", "period", "year").agg(
         F.max("is_online").alias("is_online"),

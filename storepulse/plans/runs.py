@@ -151,6 +151,10 @@ def _history(spark: SparkSession, star_path: str) -> DataFrame:
     return cohorts.customer_activity_history(read_star(spark, star_path), DEFAULT_AS_OF)
 
 
+def _buyers(spark: SparkSession, star_path: str) -> DataFrame:
+    return cohorts.buyer_activity(read_star(spark, star_path), DEFAULT_AS_OF)
+
+
 def run_customer_activity_history(spark: SparkSession, star_path: str) -> DataFrame:
     """Per customer and (period, year): cohort flags, labels and regular-window totals."""
     return _history(spark, star_path)
@@ -158,12 +162,12 @@ def run_customer_activity_history(spark: SparkSession, star_path: str) -> DataFr
 
 def run_active_customers(spark: SparkSession, star_path: str) -> DataFrame:
     """Active customers per (period, year)."""
-    return cohorts.active_customers(_history(spark, star_path))
+    return cohorts.active_customers(_buyers(spark, star_path))
 
 
 def run_known_customers(spark: SparkSession, star_path: str) -> DataFrame:
     """Known customers per (period, year)."""
-    return cohorts.known_customers(_history(spark, star_path))
+    return cohorts.known_customers(_buyers(spark, star_path))
 
 
 def run_new_customers(spark: SparkSession, star_path: str) -> DataFrame:
@@ -178,12 +182,12 @@ def run_reactivated_customers(spark: SparkSession, star_path: str) -> DataFrame:
 
 def run_lost_customers(spark: SparkSession, star_path: str) -> DataFrame:
     """Lost customers per (period, year)."""
-    return cohorts.lost_customers(_history(spark, star_path))
+    return cohorts.lost_customers(_buyers(spark, star_path))
 
 
 def run_loyalty_rate(spark: SparkSession, star_path: str) -> DataFrame:
     """Active over known customers per (period, year)."""
-    return cohorts.loyalty_rate(_history(spark, star_path))
+    return cohorts.loyalty_rate(_buyers(spark, star_path))
 
 
 def run_cohort_customer_lists(spark: SparkSession, star_path: str) -> DataFrame:
@@ -199,7 +203,7 @@ def run_retention_by_first_season(spark: SparkSession, star_path: str) -> DataFr
 
 def run_top_customers_by_revenue(spark: SparkSession, star_path: str) -> DataFrame:
     """The 100 highest-revenue active customers of each (period, year)."""
-    return cohorts.top_customers_by_revenue(_history(spark, star_path), 100)
+    return cohorts.top_customers_by_revenue(_buyers(spark, star_path), 100)
 
 
 # Dashboard measures --------------------------------------------------------
@@ -207,32 +211,32 @@ def run_top_customers_by_revenue(spark: SparkSession, star_path: str) -> DataFra
 
 def run_total_revenue(spark: SparkSession, star_path: str) -> DataFrame:
     """Revenue of active customers per (period, year) and channel."""
-    return measures.total_revenue(_history(spark, star_path))
+    return measures.total_revenue(_buyers(spark, star_path))
 
 
 def run_revenue_per_active(spark: SparkSession, star_path: str) -> DataFrame:
     """Revenue per active customer per (period, year)."""
-    return measures.revenue_per_active(_history(spark, star_path))
+    return measures.revenue_per_active(_buyers(spark, star_path))
 
 
 def run_tickets_per_active(spark: SparkSession, star_path: str) -> DataFrame:
     """Tickets per active customer per (period, year)."""
-    return measures.tickets_per_active(_history(spark, star_path))
+    return measures.tickets_per_active(_buyers(spark, star_path))
 
 
 def run_revenue_per_ticket(spark: SparkSession, star_path: str) -> DataFrame:
     """Average ticket value per (period, year)."""
-    return measures.revenue_per_ticket(_history(spark, star_path))
+    return measures.revenue_per_ticket(_buyers(spark, star_path))
 
 
 def run_items_per_ticket(spark: SparkSession, star_path: str) -> DataFrame:
     """Average units per ticket per (period, year)."""
-    return measures.items_per_ticket(_history(spark, star_path))
+    return measures.items_per_ticket(_buyers(spark, star_path))
 
 
 def run_revenue_per_item(spark: SparkSession, star_path: str) -> DataFrame:
     """Average revenue per unit per (period, year)."""
-    return measures.revenue_per_item(_history(spark, star_path))
+    return measures.revenue_per_item(_buyers(spark, star_path))
 
 
 def run_channel_kpis(spark: SparkSession, star_path: str) -> DataFrame:

@@ -53,3 +53,10 @@ def test_history_and_scorecard_plans(spark):
         for op in FORBIDDEN:
             assert op not in text
     assert "WindowGroupLimit" in plan_text(cohorts.top_customers_by_revenue(history))
+
+
+def test_active_customers_read_the_fact_once_and_only_what_they_need(spark):
+    text = plan_text(cohorts.active_customers(cohorts.buyer_activity(read_star(spark, star()), DEFAULT_AS_OF)))
+    assert fact_scans(text) == 1
+    assert "net_amount" not in text and "transaction_id" not in text
+    assert re.search(r"Exchange\nInput \[2\]: \[customer_id#\w+, stretch#\w+\]", text)
