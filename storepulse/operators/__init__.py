@@ -10,6 +10,7 @@ Each module groups one part of the weekly refresh or the dashboard:
 * ``measures``: dashboard KPIs, channel filters and year-on-year variance;
 * ``reports``: ticket, daily and store reports over the counted lines;
 * ``quality``: load checks and data-quality screens;
+* ``value``: customer scores, win-backs and the worth of acquisition cohorts;
 * ``approx``: sketch-based estimates for interactive use.
 
 Reference SQL files beside the modules state, for the packaged parameters,
@@ -19,6 +20,17 @@ what several operators return; the tests compare the two.
 from importlib import resources
 
 
+USES = "-- uses "
+
+
 def reference_sql(name: str) -> str:
-    """Text of the reference SQL stored beside the operators under ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """Text of the reference SQL stored beside the operators under ``name``.
+
+    A first line ``-- uses a, b`` names other reports that the text reads like tables.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    if not text.startswith(USES):
+        return text
+    first, body = text.split("\n", 1)
+    used = [f"{report} AS ({reference_sql(report)})" for report in first.removeprefix(USES).split(", ")]
+    return f"WITH {', '.join(used)} SELECT * FROM ({body})"

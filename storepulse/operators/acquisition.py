@@ -84,6 +84,40 @@ def first_season_tickets(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFra
     return tickets.select(*keys, "net_total")
 
 
+def new_customer_first_ticket(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Value and channel of each validated new customer's first ticket, and its largest one.
+
+    Tickets of the first season are taken by day, then number; those that only
+    return goods are passed over. A customer with no other has NULLs.
+    """
+    amount, online = F.col("net_amount"), F.col("store_id").startswith(cfg.first_season_online_prefix)
+    lines = star.sales.where(F.col("customer_id") > 0).join(
+        star.broadcast_from("dates", _season_days(star, cfg)), "transaction_date_key"
+    )
+    per_ticket = lines.groupBy("customer_id", "transaction_id", "season_id").agg(
+        F.min("transaction_date_key").alias("ticket_date_key"),
+        F.sum("net_amount").alias("net_total"),
+        F.sum(F.when(online, amount).otherwise(0)).alias("online"),
+        F.sum(F.when(online, 0).otherwise(amount)).alias("offline"),
+        F.coalesce(F.max(F.col("quantity") > 0), F.lit(False)).alias("bought"),
+    )
+    first = F.struct("ticket_date_key", "transaction_id", "net_total", "online", "offline")
+    per_customer = (
+        _season_match(per_ticket, star.broadcast_from("customers", customer_seasons(star, cfg)))
+        .groupBy("customer_id")
+        .agg(F.min(F.when(F.col("bought"), first)).alias("first"), F.max("net_total").alias("largest_net_total"))
+    )
+    valid = first_season_activity(star, cfg).select("customer_id").distinct()
+    return per_customer.join(valid, "customer_id", "left_semi").select(
+        "customer_id",
+        "first.transaction_id",
+        "first.ticket_date_key",
+        "first.net_total",
+        channel_label(F.col("first.online"), F.col("first.offline")).alias("channel"),
+        "largest_net_total",
+    )
+
+
 def qualifying_new_customers(star: Star, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct customers with at least one first-season ticket at or above the threshold."""
     return (

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import Stretches, windows
+from storepulse.functions.money import cents, from_cents
 from storepulse.operators.channels import eligible_sales, explode_windows
+from storepulse.operators.cohorts import ratio
 from storepulse.sources.star import Star
 
 MONEY = "decimal(28,2)"
@@ -82,3 +84,29 @@ def store_channel_revenue(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONF
         F.sum("items").cast("bigint").alias("items"),
         F.count_distinct("customer_id").alias("customers"),
     )
+
+
+def product_mix(star: Star, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Revenue, items and revenue per item by department and age band in each regular window.
+
+    Lines are summed per product before the products are looked up; unknown
+    products form a group of their own, with NULL as department and age band.
+    """
+    ws = [w for w in windows(as_of, cfg) if w.scope == "regular"]
+    stretches = Stretches([(w.start, w.end) for w in ws])
+    per_product = (
+        eligible_sales(star, cfg, between=(min(w.start for w in ws), max(w.end for w in ws)))
+        .groupBy("product_id", stretches.of(F.col("date_value")).alias("stretch"))
+        .agg(F.sum(cents(F.col("net_amount"))).alias("cents"), F.sum("quantity").alias("items"))
+    )
+    products = star.products.select("product_id", "department_code", "category_age_desc")
+    mix = (
+        explode_windows(per_product.join(star.broadcast_from("products", products), "product_id", "left"), ws, stretches)
+        .groupBy("period", "year", "department_code", "category_age_desc")
+        .agg(from_cents(F.sum("cents")).alias("revenue"), F.sum("items").alias("items"))
+    )
+    return mix.select(
+        "*",
+        ratio(F.col("revenue"), F.col("items")).alias("revenue_per_item"),
+        ratio(F.col("items"), F.sum("items").over(Window.partitionBy("period", "year"))).alias("item_share"),
+    )

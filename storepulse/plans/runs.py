@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SNAPSHOT_AS_OF
 from storepulse.operators import acquisition as acq
-from storepulse.operators import approx, channels, cohorts, measures, periods, quality, reports, snapshot
+from storepulse.operators import approx, channels, cohorts, measures, periods, quality, reports, snapshot, value
 from storepulse.plans import incremental, jobs, multiday
 from storepulse.sources.star import read_star, read_table
 from storepulse.sources.tables import output_root, write_version
@@ -361,6 +361,34 @@ def run_family_segment_channel_mix(spark: SparkSession, star_path: str) -> DataF
     return snapshot.family_segment_channel_mix(_snapshot(spark, star_path))
 
 
+# Customer value and assortment ---------------------------------------------
+
+
+def run_rfm_scores(spark: SparkSession, star_path: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every active customer."""
+    return value.rfm_scores(read_star(spark, star_path), DEFAULT_AS_OF)
+
+
+def run_winback_episodes(spark: SparkSession, star_path: str) -> DataFrame:
+    """Every return after more than twelve months without a purchase, and what followed."""
+    return value.winback_episodes(channels.eligible_sales(read_star(spark, star_path)))
+
+
+def run_cohort_lifetime_value(spark: SparkSession, star_path: str) -> DataFrame:
+    """Retention and cumulative revenue of each acquisition season, season by season."""
+    return value.cohort_lifetime_value(read_star(spark, star_path))
+
+
+def run_new_customer_first_ticket(spark: SparkSession, star_path: str) -> DataFrame:
+    """Value and channel of each validated new customer's first ticket."""
+    return acq.new_customer_first_ticket(read_star(spark, star_path))
+
+
+def run_product_mix(spark: SparkSession, star_path: str) -> DataFrame:
+    """Revenue, items and revenue per item by department and age band per window."""
+    return reports.product_mix(read_star(spark, star_path), DEFAULT_AS_OF)
+
+
 # Quality -------------------------------------------------------------------
 
 
