@@ -1,10 +1,8 @@
 """Load checks and data-quality screens of the star.
 
-Fact checks against a dimension are computed on keys, not lines: the fact
-is first reduced to one row per key with its line count (partially
-aggregated, so a hot key costs nothing extra), the keys missing from the
-dimension are found with an anti-join, and line-level flags come from a
-broadcast join with those missing keys only.
+Days, stores and products are looked up while the lines are read. Customers are
+many, so the fact is first reduced to its customer ids (a hot id costs nothing
+extra), and only the ids missing from the dimension are joined to the lines.
 """
 
 from __future__ import annotations
@@ -31,51 +29,47 @@ def padded(col: Column) -> Column:
     return F.coalesce(col.rlike(PADDED), F.lit(False))
 
 
-def _missing_keys(sales: DataFrame, key: str, dim_keys: DataFrame) -> DataFrame:
-    """Fact keys absent from ``dim_keys`` with their line counts: ``(key, lines)``."""
-    per_key = sales.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-    return per_key.join(dim_keys, key, "left_anti")
-
-
-def unknown_keys(star: Star) -> dict[str, DataFrame]:
-    """Per unknown_ check, the offending fact keys and their line counts."""
-    sales = star.sales
-    return {
-        "unknown_date": _missing_keys(
-            sales, "transaction_date_key", valid_days(star.dates).select("transaction_date_key")
-        ),
-        "unknown_store": _missing_keys(sales, "store_id", star.stores.select("store_id")),
-        "unknown_product": _missing_keys(sales, "product_id", star.products.select("product_id")),
-        "unknown_customer": _missing_keys(
-            sales.where(F.col("customer_id") > 0), "customer_id", star.customers.select("customer_id")
-        ),
-    }
+def missing_customers(star: Star) -> DataFrame:
+    """Customer ids of the fact without a dimension row, stored for the checks that share them."""
+    ids = star.sales.where(F.col("customer_id") > 0).select("customer_id").distinct()
+    return materialize(ids.join(star.customers, "customer_id", "left_anti"), "missing_customers")
 
 
-def quarantined_lines(star: Star) -> DataFrame:
-    """Fact lines failing an unknown_ check, with the array ``failed_checks``."""
-    keys = unknown_keys(star)
-    key_of = {
-        "unknown_date": "transaction_date_key",
-        "unknown_store": "store_id",
-        "unknown_product": "product_id",
-        "unknown_customer": "customer_id",
-    }
-    flagged = star.sales
-    for check, missing in keys.items():
-        # Materialized first, so that the size check and the join read it once.
-        flag = materialize(missing.select(key_of[check]), f"quarantine_{check}").withColumn(f"_{check}", F.lit(True))
-        flagged = flagged.join(bounded_broadcast(flag), key_of[check], "left")
-    names = F.filter(
-        F.array(*[F.when(F.col(f"_{c}"), F.lit(c)) for c in UNKNOWN_CHECKS]), lambda x: x.isNotNull()
-    )
+def checked_lines(star: Star, missing: DataFrame) -> DataFrame:
+    """Every fact line with one boolean per unknown_ check; ``missing`` are ``missing_customers``."""
+
+    def known(table: str, keys: DataFrame, name: str) -> DataFrame:
+        return star.broadcast_from(table, keys.distinct().withColumn(name, F.lit(True)))
+
+    # Lines without a customer match nothing; their tickets spread them over the tasks.
+    person = F.when(F.col("customer_id") > 0, F.col("customer_id")).otherwise(-F.abs("transaction_id"))
+    strangers = missing.select(F.col("customer_id").alias("_person"), F.lit(True).alias("_stranger"))
     return (
-        flagged.select(*FACT_COLUMNS, names.alias("failed_checks"))
-        .where(F.size("failed_checks") > 0)
+        star.sales.join(
+            known("dates", valid_days(star.dates).select("transaction_date_key"), "_day"), "transaction_date_key", "left"
+        )
+        .join(known("stores", star.stores.select("store_id"), "_store"), "store_id", "left")
+        .join(known("products", star.products.select("product_id"), "_product"), "product_id", "left")
+        .withColumn("_person", person)
+        .join(bounded_broadcast(strangers), "_person", "left")
+        .select(
+            *FACT_COLUMNS,
+            F.col("_day").isNull().alias("unknown_date"),
+            F.col("_store").isNull().alias("unknown_store"),
+            F.col("_product").isNull().alias("unknown_product"),
+            F.col("_stranger").isNotNull().alias("unknown_customer"),
+        )
     )
 
 
-def star_load_validation(star: Star) -> DataFrame:
+def quarantined_lines(star: Star, missing: DataFrame | None = None) -> DataFrame:
+    """Fact lines failing an unknown_ check, with the array ``failed_checks``."""
+    lines = checked_lines(star, missing_customers(star) if missing is None else missing)
+    names = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in UNKNOWN_CHECKS]))
+    return lines.select(*FACT_COLUMNS, names.alias("failed_checks")).where(F.size("failed_checks") > 0)
+
+
+def star_load_validation(star: Star, missing: DataFrame | None = None) -> DataFrame:
     """Offending rows per (table, check): always the same 11 rows.
 
     fact_sales: unknown_date, unknown_store, unknown_product,
@@ -85,18 +79,16 @@ def star_load_validation(star: Star) -> DataFrame:
     row included), padded_text. customer_cards: null_card_number,
     shared_card (rows of a non-NULL card on several rows), padded_text.
     """
-    parts = [
-        missing.agg(F.lit("fact_sales").alias("table_name"), F.lit(check).alias("check_name"), F.sum("lines").alias("bad_rows"))
-        for check, missing in unknown_keys(star).items()
-    ]
+    lines = checked_lines(star, missing_customers(star) if missing is None else missing)
+    bad = {c: F.col(c) for c in UNKNOWN_CHECKS} | {"padded_text": padded(F.col("store_id")) | padded(F.col("data_source"))}
+    line_checks = lines.agg(*[F.count_if(condition).alias(name) for name, condition in bad.items()]).select(
+        F.inline(F.array(*[F.struct(F.lit("fact_sales"), F.lit(name), F.col(name).alias("bad_rows")) for name in bad]))
+    )
     repeated = (
         star.sales.groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .agg(F.lit("fact_sales"), F.lit("repeated_row"), F.sum(F.col("copies") - 1))
     )
-    fact_padded = star.sales.agg(
-        F.lit("fact_sales"), F.lit("padded_text"), F.count_if(padded(F.col("store_id")) | padded(F.col("data_source")))
-    )
     days = valid_days(star.dates).select(F.col("transaction_date_key").alias("first_purchase_date_key"))
     first_day = (
         star.customers.where(F.col("first_purchase_date_key").isNotNull())
@@ -118,8 +110,8 @@ def star_load_validation(star: Star) -> DataFrame:
     card_padded = star.cards.agg(
         F.lit("customer_cards"), F.lit("padded_text"), F.count_if(padded(F.col("card_number")))
     )
-    out = parts[0]
-    for part in parts[1:] + [repeated, fact_padded, first_day, customer_padded, null_cards, shared, card_padded]:
+    out = line_checks.toDF("table_name", "check_name", "bad_rows")
+    for part in [repeated, first_day, customer_padded, null_cards, shared, card_padded]:
         out = out.unionByName(part.toDF("table_name", "check_name", "bad_rows"))
     return out.select(
         "table_name", "check_name", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows")
@@ -236,7 +228,8 @@ def _run_lookup_tables(spark, runs: list[tuple[int, date, datetime]]):
     """Small per-day tables that narrow each line to its candidate runs.
 
     Runs are indexed by start time. ``first_run`` maps a sale day to the
-    lowest index among runs describing that day or later; ``load_runs`` maps
+    lowest index among runs describing that day or later and to the earliest
+    as-of day from it on (``described``); ``load_runs`` maps
     a load day to the number of runs started before it and the runs started
     on it. Both have one row per day between the first and the last run, so
     their size is bounded by the schedule's calendar span.
@@ -259,19 +252,18 @@ def _run_lookup_tables(spark, runs: list[tuple[int, date, datetime]]):
         while pointer < len(suffix_min) and suffix_min[pointer][0] < day:
             pointer += 1
         if pointer < len(suffix_min):
-            first_rows.append((day, suffix_min[pointer][1]))
+            first_rows.append((day, suffix_min[pointer][1], suffix_min[pointer][0]))
         todays = []
         while started + len(todays) < len(ordered) and ordered[started + len(todays)][2].date() == day:
             todays.append(ordered[started + len(todays)][2].strftime("%Y-%m-%d %H:%M:%S.%f"))
         load_rows.append((day, started, todays))
         started += len(todays)
         day += timedelta(days=1)
-    first_run = spark.createDataFrame(first_rows, "date_value date, first_run int")
+    first_run = spark.createDataFrame(first_rows, "date_value date, first_run int, described date")
     load_runs = spark.createDataFrame(load_rows, "load_day date, runs_before int, day_runs array<string>")
     indexed = spark.createDataFrame(
-        [(i, r[0], r[1], r[2].strftime("%Y-%m-%d %H:%M:%S.%f")) for i, r in enumerate(ordered)],
-        "run_index int, run_id bigint, as_of date, run_ts string",
-    ).withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
+        [(i, r[0], r[1]) for i, r in enumerate(ordered)], "run_index int, run_id bigint, as_of date"
+    )
     return first_run, load_runs, indexed, first_day, last_day, len(ordered)
 
 
@@ -280,9 +272,9 @@ def late_arriving_lines(star: Star, schedule: DataFrame) -> DataFrame:
 
     Each line is narrowed to the index range of runs that can count it late
     (runs describing its day or later, started before it was loaded) with two
-    broadcast lookups on day keys; only that range is expanded and tested
-    exactly. For lines loaded the next night the range is empty, so the
-    work per line is constant and no join forms unrelated pairs. The
+    broadcast lookups on day keys. For lines loaded the next night the range is
+    empty. The others are summed per customer and range before they are copied
+    into its runs, so reloading the whole fact stays cheap. The
     schedule is a small table of weekly runs and is read on the driver.
     """
     spark = schedule.sparkSession
@@ -302,6 +294,7 @@ def late_arriving_lines(star: Star, schedule: DataFrame) -> DataFrame:
                 "first_run",
                 F.coalesce(F.col("first_run"), F.when(F.col("date_value") < F.lit(first_day), F.lit(0))),
             )
+            .withColumn("described", F.coalesce("described", F.lit(first_day)))
             .withColumn("load_day", F.to_date("loaded_at"))
             .join(F.broadcast(load_runs), "load_day", "left")
         )
@@ -311,19 +304,19 @@ def late_arriving_lines(star: Star, schedule: DataFrame) -> DataFrame:
             + F.size(F.filter("day_runs", lambda t: t.cast("timestamp_ntz") < loaded)),
             F.when(F.col("load_day") > F.lit(last_day), F.lit(n_runs)).otherwise(F.lit(0)),
         )
-        candidates = lines.where(before > F.col("first_run")).select(
-            "customer_id",
-            "net_amount",
-            "date_value",
-            "loaded_at",
-            F.explode(F.sequence(F.col("first_run"), before - 1)).alias("run_index"),
+        ranges = (
+            lines.withColumn("runs_started", before)
+            .where(F.col("runs_started") > F.col("first_run"))
+            .groupBy("customer_id", "described", "first_run", "runs_started")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("net_amount"))
         )
         late = (
-            candidates.join(F.broadcast(indexed), "run_index")
-            .where((F.col("date_value") <= F.col("as_of")) & (loaded > F.col("run_ts")))
+            ranges.withColumn("run_index", F.explode(F.sequence(F.col("first_run"), F.col("runs_started") - 1)))
+            .join(F.broadcast(indexed), "run_index")
+            .where(F.col("described") <= F.col("as_of"))
         )
         per_run = late.groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("late_lines"),
+            F.sum("lines").alias("late_lines"),
             F.sum("net_amount").alias("late_net_amount"),
             F.count_distinct(F.when(F.col("customer_id") > 0, F.col("customer_id"))).alias("late_customers"),
         )

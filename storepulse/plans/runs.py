@@ -395,8 +395,9 @@ def run_product_mix(spark: SparkSession, star_path: str) -> DataFrame:
 def run_star_load_validation(spark: SparkSession, star_path: str) -> DataFrame:
     """Checks the star, stores quarantined lines and the report, returns the stored report."""
     star = read_star(spark, star_path)
-    write_version(quality.quarantined_lines(star), job_target(spark, "quarantine", star_path))
-    path = write_version(quality.star_load_validation(star), job_target(spark, "load_validation", star_path))
+    missing = quality.missing_customers(star)
+    write_version(quality.quarantined_lines(star, missing), job_target(spark, "quarantine", star_path))
+    path = write_version(quality.star_load_validation(star, missing), job_target(spark, "load_validation", star_path))
     return spark.read.parquet(path)
 
 

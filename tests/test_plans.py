@@ -6,7 +6,7 @@ import re
 from contextlib import redirect_stdout
 
 from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS
-from storepulse.operators import channels, cohorts, measures
+from storepulse.operators import channels, cohorts, measures, quality
 from storepulse.operators.snapshot import customers_kpi
 from storepulse.sources.star import read_star
 from tests.conftest import data_root
@@ -60,3 +60,11 @@ def test_active_customers_read_the_fact_once_and_only_what_they_need(spark):
     assert fact_scans(text) == 1
     assert "net_amount" not in text and "transaction_id" not in text
     assert re.search(r"Exchange\nInput \[2\]: \[customer_id#\w+, stretch#\w+\]", text)
+
+
+def test_load_checks_share_their_scans(spark):
+    checked = read_star(spark, star())
+    missing = quality.missing_customers(checked)
+    reports = quality.quarantined_lines(checked, missing), quality.star_load_validation(checked, missing)
+    # With the scan that finds the missing customers, the fact is read four times.
+    assert sum(fact_scans(plan_text(report)) for report in reports) == 3
