@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
@@ -19,7 +19,7 @@ from storepulse.functions.calendar import PERIODS, SCOPES, YEARS, windows
 from storepulse.functions.labels import CHANNELS
 from storepulse.functions.literals import timestamp_ntz
 from storepulse.operators.acquisition import valid_new_customers
-from storepulse.operators.channels import ALL_LABEL_COLUMNS, LABEL_GROUPS, channel_labels
+from storepulse.operators.channels import ALL_LABEL_COLUMNS, CY_REGULAR, LABEL_GROUPS, channel_labels, label_columns
 from storepulse.sources.star import Star
 
 PROFILE_COLUMNS = [
@@ -218,3 +218,64 @@ def family_segment_channel_mix(snapshot: DataFrame) -> DataFrame:
             F.sum("first_season_revenue").cast("decimal(28,2)").alias("first_season_revenue"),
         )
     )
+
+
+def snapshot_history_trend(history: DataFrame) -> DataFrame:
+    """Customers per channel label, window and as-of day of a stored snapshot history.
+
+    48 rows per as-of day: the count, its share of the window's labelled customers
+    (NULL without any) and the change since the as-of day before.
+    """
+    customers = history.select("as_of", "customer_id", *ALL_LABEL_COLUMNS).dropDuplicates(["as_of", "customer_id"])
+    counts = customers.groupBy("as_of").agg(
+        *[F.count_if(F.col(c) == F.lit(label)).alias(f"{c}__{label}") for c in ALL_LABEL_COLUMNS for label in CHANNELS]
+    )
+    rows = []
+    for c in ALL_LABEL_COLUMNS:
+        window = [F.lit(value).alias(name) for name, value in zip(("period", "year", "scope"), label_window(c))]
+        labelled = sum((F.col(f"{c}__{label}") for label in CHANNELS), F.lit(0))
+        for label in CHANNELS:
+            n = F.col(f"{c}__{label}")
+            share = F.when(labelled > 0, n.cast("double") / labelled).alias("share")
+            rows.append(F.struct(*window, F.lit(label).alias("channel"), n.alias("customers"), share))
+    over_time = Window.partitionBy("period", "year", "scope", "channel").orderBy("as_of")
+    return counts.select("as_of", F.inline(F.array(*rows))).withColumn(
+        "change", F.col("customers") - F.lag("customers").over(over_time)
+    )
+
+
+def channel_label_history(history: DataFrame) -> DataFrame:
+    """From when to when each customer had which current-year label, per period.
+
+    One row per longest run of successive as-of days with the same label; an as-of
+    day without a label ends a run.
+    """
+    # One row per as-of day, so ordering them in one task is cheap.
+    days = history.select("as_of").distinct()
+    numbered = days.select(
+        "as_of",
+        F.row_number().over(Window.orderBy("as_of")).alias("number"),
+        (F.lead("as_of").over(Window.orderBy("as_of"))).isNull().alias("newest"),
+    )
+    labels = F.array(
+        *[F.struct(F.lit(label_window(c)[0]).alias("period"), F.col(c).alias("channel")) for c in label_columns(CY_REGULAR)]
+    )
+    held = (
+        history.dropDuplicates(["as_of", "customer_id"])
+        .select("as_of", "customer_id", F.inline(labels))
+        .where(F.col("channel").isNotNull())
+        .join(F.broadcast(numbered), "as_of")
+    )
+    same_label = Window.partitionBy("customer_id", "period", "channel").orderBy("number")
+    # Within a run both numbers grow by one, so their difference names the run.
+    return (
+        held.withColumn("run", F.col("number") - F.row_number().over(same_label))
+        .groupBy("customer_id", "period", "channel", "run")
+        .agg(
+            F.min("as_of").alias("valid_from"),
+            F.max("as_of").alias("valid_to"),
+            F.count(F.lit(1)).alias("snapshots"),
+            F.max("newest").alias("is_current"),
+        )
+        .select("customer_id", "period", "valid_from", "valid_to", "channel", "snapshots", "is_current")
+    )

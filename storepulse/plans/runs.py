@@ -324,6 +324,16 @@ def run_kpi_snapshot_backfill(spark: SparkSession, star_path: str) -> DataFrame:
     return jobs.kpi_snapshot_backfill(spark, star_path, job_target(spark, "kpi_snapshot_history", star_path))
 
 
+def run_snapshot_history_trend(spark: SparkSession, star_path: str) -> DataFrame:
+    """Channel mix per as-of day, from the stored snapshot history after a backfill."""
+    return snapshot.snapshot_history_trend(run_kpi_snapshot_backfill(spark, star_path))
+
+
+def run_channel_label_history(spark: SparkSession, star_path: str) -> DataFrame:
+    """Dated channel labels per customer, from the stored snapshot history after a backfill."""
+    return snapshot.channel_label_history(run_kpi_snapshot_backfill(spark, star_path))
+
+
 def run_kpi_snapshot_incremental(spark: SparkSession, star_path: str) -> DataFrame:
     """The snapshot kept current batch by batch as lines arrive."""
     target = job_target(spark, "kpi_snapshot_incremental", star_path)
