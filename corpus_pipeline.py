@@ -16,9 +16,9 @@ from storepulse.functions.sizing import bounded_broadcast
 from storepulse.llm.decontamination import benchmark_matches, contaminated
 from storepulse.llm.line_templates import drop_recurring_lines
 from storepulse.llm.lineage import shared_folder
-from storepulse.llm.packing import pack_documents
+from storepulse.llm.packing import pack_documents, write_buckets
 from storepulse.llm.quality import quality_score
-from storepulse.llm.queries import LEAST_QUALITY, TOKENIZER_DIR, describe_sequences, quality_model, table
+from storepulse.llm.queries import LEAST_QUALITY, TOKENIZER_DIR, quality_model, table
 from storepulse.llm.simhash import keep_one_per_group
 
 
@@ -47,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequences of all documents that are left."""
-    return describe_sequences(pack_documents(docs, f"{os.environ[TOKENIZER_DIR]}/byte_bpe_50k.tiktoken"))
+    """The training sequences of all documents that are left, with their token ids."""
+    return pack_documents(docs, f"{os.environ[TOKENIZER_DIR]}/byte_bpe_50k.tiktoken")
 
 
 STAGES = [
@@ -61,10 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each result is stored in the shared folder."""
+    """Apply all stages to the documents in ``sf_dir``; each result is stored in the shared folder.
+
+    The training sequences are stored in one bucket per length.
+    """
     docs = table(spark, sf_dir, "documents")
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        left = stage(spark, docs, sf_dir)
+        if stage is pack:
+            write_buckets(left, f"{folder}/{name}")
+        else:
+            left.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(left.schema).parquet(f"{folder}/{name}").select(left.columns)
     return docs

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from storepulse.llm import (
     decontamination,
     language_id,
@@ -177,3 +178,13 @@ def test_quality_is_learned_and_empty_tables_score_even(spark, odd_docs):
 def test_checksums_match_the_texts(spark, odd_docs):
     found = rows_by(sharding.shard_manifest(odd_docs, 2), "doc_id")
     assert all(found[i].text_crc32 == crc32((t or "").encode()) for i, t in enumerate(ODD_TEXTS))
+
+
+def test_the_pipeline_stores_token_ids_in_buckets(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "Some made-up words"), (2, None)], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "table", lambda *_: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    found = corpus_pipeline.run(spark, "")
+    assert all(len(r.ids) == 4 * r.length for r in found.collect())
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+    assert all("/length=" in file for file in found.inputFiles())
