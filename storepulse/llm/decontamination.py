@@ -81,11 +81,18 @@ def _passages(index: DataFrame, words: DataFrame, places: DataFrame, window: int
 
 
 def _near(places: DataFrame, reach: int) -> DataFrame:
-    """Items all of whose search terms stand within ``reach`` words of a document."""
-    half = F.floor(F.col("pos") / (reach // 2))
-    spread = places.withColumn("stretch", F.explode(F.array(half, half - 1)))
-    met = spread.groupBy("doc", "item", "item_id", "stretch", "terms").agg(F.count_distinct("at").alias("found"))
-    return met.filter("found = terms AND terms > 1").select("doc", "item_id").distinct()
+    """Items all of whose search terms stand within ``reach`` words, or twice the item's length, of a document."""
+    pair = ["doc", "item"]
+    whole = places.filter("terms > 1").groupBy(*pair, "terms").agg(F.count_distinct("at").alias("found"))
+    placed = places.join(whole.filter("found = terms").select(pair), pair, "left_semi")
+    # A stretch that starts at ``opens`` to ``pos`` has this place of the term and no earlier one, so each term counts once.
+    before = F.expr("lag(pos) OVER (PARTITION BY doc, item, at ORDER BY pos)")
+    opens = F.greatest(F.col("pos") - F.greatest(F.lit(reach), 2 * F.col("n")) + 1, F.coalesce(before + 1, F.lit(-(2**31))))
+    ends = [(opens, 1), (F.col("pos") + 1, -1)]
+    steps = F.array(*(F.struct(at.cast("long").alias("start"), F.lit(step).alias("step")) for at, step in ends))
+    changes = placed.distinct().withColumn("steps", steps).select(*pair, "item_id", "terms", F.inline("steps"))
+    met = F.expr("sum(step) OVER (PARTITION BY doc, item ORDER BY start, step ROWS UNBOUNDED PRECEDING)")
+    return changes.withColumn("met", met).filter("met = terms").select("doc", "item_id").distinct()
 
 
 def benchmark_matches(
@@ -105,7 +112,8 @@ def benchmark_matches(
     ``n_hit`` those within phrase matches, ``n_items`` the items matched;
     ``items_sha256`` is the SHA-256 of their ids, sorted as text and joined by
     commas. ``n_near`` counts items without a phrase match whose rare words all
-    stand within ``reach`` words (proximity matches).
+    stand within ``reach`` words, or within twice the item's length if that is more
+    (proximity matches).
 
     Words are in lower case (A-Z). Null and empty texts have no words and match
     nothing, as do rows without an id. Rows that repeat an id count as versions

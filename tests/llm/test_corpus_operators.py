@@ -163,6 +163,17 @@ def test_benchmark_passages_are_found_word_for_word(spark, odd_docs):
     assert decontamination.benchmark_matches(odd_docs, items.limit(0)).count() == len(ODD_TEXTS) + 1
 
 
+def test_scattered_benchmark_words_are_near_wherever_they_start(spark):
+    """Made-up words, with others between them so that no phrase matches."""
+    items = spark.createDataFrame([(1, "alpha beta"), (2, " ".join(f"v{i}" for i in range(80)))], "item_id long, text string")
+    apart = {(start, gap): ["x"] * start + ["alpha"] + ["x"] * (gap - 1) + ["beta"] for start in (0, 10, 20, 30) for gap in (30, 49, 50)}
+    long = [f"v{i}" if i % 12 else f"v{i} x" for i in range(80)]
+    docs = [(i, " ".join(words)) for i, words in enumerate([*apart.values(), long, ["alpha"] * 60])]
+    found = rows_by(decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), items), "doc_id")
+    assert [found[i].n_near for i in range(len(docs))] == [int(gap < 50) for _, gap in apart] + [1, 0]
+    assert all(r.n_hit == 0 for r in found.values())
+
+
 def test_quality_is_learned_and_empty_tables_score_even(spark, odd_docs):
     """Made-up texts: running words are good, shouted symbols are not."""
     good, bad = "some plain words about number {} and more", "BUY!! {} $$$ NOW!! $$$ WOW!!"
