@@ -1,102 +1,165 @@
-"""Drop lines that many documents share, found by a tree of line templates.
-
-Lines are parsed the way log messages are. The tree leads from a line's number of
-words over its leading words to a leaf; in the leaf, lines that agree on most
-words become one template, with a wildcard where they differ. What follows the
-first digit of a word is a wildcard from the start, so dates and counters never
-tell lines apart. A template met in several documents is boilerplate or copied
-text: its lines stay in the first document that has them and go from all others.
-
-Equal lines are counted as one before the leaves are parsed, and only leaves
-with different lines are parsed at all. A leaf with very many of them is split by
-further words, so that a common opening does not gather in one place.
+"""Drop lines that earlier documents have, word for word or but for a few words.
+
+Lines are parsed the way log messages are. What follows the first digit of a word
+is a wildcard, as are words without letters, so dates and counters never tell lines
+apart. Two lines are alike when they have as many words, the same leading ones and
+agree on most constant words; wildcards never count as agreement. Lines that are
+mostly wildcards, such as rows of numbers, are only alike when their texts are equal.
+
+Alike lines differ in few words. Dealt into one more piece than that, they have a
+piece in common, so only lines that share a piece are compared, and no pair is lost
+however many lines open with the same words. Each piece gives the first document
+with an alike line; the smallest over all pieces holds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions.sizing import bounded_broadcast
 from storepulse.llm.lineage import stored
 
 WILDCARD = "*"
-#: Leading words that lead to a leaf, and those that lead to one where over ``CROWD`` different lines would meet.
-DEPTH, DEEPER, CROWD = 3, 12, 500
+#: Leading words that alike lines share.
+DEPTH = 3
+#: Words without letters, as they stand once digits and what follows them are masked.
+LETTERLESS = r"([ \n])[^\s\p{L}\p{M}]+(?=[ \n]|$)"
+#: Characters of scripts without blanks between words; each is parsed as a word and measured as half of one.
+UNSPACED = r"[\x{0E00}-\x{3FFFF}&&[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]]"
 
 
 def masked_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """One row per line of at least ``least_words`` words: ``doc``, ``pos``, ``n`` words, ``line``, hashes."""
+    """One row per line: ``doc``, ``pos``, masked ``line``, ``leaf``, ``key``, and whether it is ``short``.
+
+    Equal lines have one ``key``; ``leaf`` is null for lines that are only compared as a whole.
+    """
     # Whole texts are masked before they are split, and split by an outer explode: Spark then does it once.
-    masked = F.regexp_replace("text", r"[0-9]\S*+", WILDCARD)
+    beyond_ascii = F.octet_length("text") > F.char_length("text")
+    spaced = F.when(beyond_ascii, F.regexp_replace("text", f"({UNSPACED})", " $1 ")).otherwise(F.col("text"))
+    masked = F.regexp_replace(F.concat(F.lit(" "), spaced), r"[0-9]\S*+", WILDCARD)
     masked = F.regexp_replace(masked, r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " ")
-    lines = docs.select(F.col("doc_id").alias("doc"), F.posexplode_outer(F.split(masked, "\n")).alias("pos", "line"))
-    lines = lines.select("doc", "pos", F.trim("line").alias("line"))
-    blanks = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit("")))
-    lines = lines.withColumn("n", blanks + 1).filter(F.col("n") >= least_words)
-    leaf = [F.xxhash64("n", F.substring_index("line", " ", depth)) for depth in (DEPTH, DEEPER)]
-    return lines.select("doc", "pos", "line", leaf[0].alias("leaf"), leaf[1].alias("deeper"), F.xxhash64("line").alias("key"))
-
-
-def parse_leaves(parts: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
-    """Gives each line the key of its template's first line; the rows of a leaf must follow each other."""
-    leaf, templates, names = None, np.empty((0, 0), dtype=object), []
+    masked = F.regexp_replace(masked, LETTERLESS, f"$1{WILDCARD}")
+    both = F.arrays_zip(F.split(masked, "\n"), F.split("text", "\n")).cast("array<struct<line:string,whole:string>>")
+    lines = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), F.posexplode_outer(both).alias("pos", "both"))
+    lines = lines.select("doc", "pos", F.trim("both.line").alias("line"), F.trim("both.whole", F.lit(" \t\r")).alias("whole"))
+    n = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    apart = F.concat(F.lit(" "), F.replace("line", F.lit(" "), F.lit("  ")), F.lit(" "))
+    wild = (F.char_length(apart) - F.char_length(F.replace(apart, F.lit(" * "), F.lit("")))) / 3
+    unspaced = F.when(F.octet_length("line") > F.char_length("line"), F.regexp_count("line", F.lit(UNSPACED))).otherwise(0)
+    lines = lines.filter("line != ''").withColumns({"n": n, "constant": n - wild, "short": n - unspaced / 2 < least_words})
+    parsed = ~F.col("short") & (F.col("constant") * 2 >= F.col("n"))
+    leaf = F.when(parsed, F.xxhash64("n", F.substring_index("line", " ", DEPTH)))
+    key = F.when(parsed, F.xxhash64("line")).otherwise(F.xxhash64(F.lit(1), "whole"))
+    return lines.filter("NOT short OR constant > 0").select("doc", "pos", "line", leaf.alias("leaf"), key.alias("key"), "short")
+
+
+def line_pieces(line: str, similarity: float) -> list[int]:
+    """Hashes of a line's pieces, one more than the words in which an alike line may differ."""
+    words = line.split(" ")
+    pieces = len(words) - math.ceil(len(words) * similarity) + 1
+    if pieces == 1:
+        return []
+    lead = f"{len(words)} {' '.join(words[:DEPTH])}"
+    texts = (f"{i} {lead} {' '.join(words[DEPTH + i :: pieces])}" for i in range(pieces))
+    return [int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "big", signed=True) for t in texts]
+
+
+def first_alike(lines: pd.Series, firsts: np.ndarray, similarity: float) -> np.ndarray:
+    """For each of some lines of one length, sorted by ``firsts``, the smallest of an alike line."""
+    words = np.array([line.split(" ") for line in lines], dtype=object)
+    codes, fixed = pd.factorize(words.ravel())[0].reshape(words.shape), words != WILDCARD
+    found, left = firsts.copy(), np.arange(len(words))
+    for at in range(len(words)):
+        left = left[left > at]
+        if not len(left):
+            break
+        agreed = ((codes[left] == codes[at]) & fixed[at]).sum(axis=1)
+        alike = agreed >= similarity * (fixed[left] | fixed[at]).sum(axis=1)
+        found[left[alike]] = firsts[at]
+        left = left[~alike]
+    return found
+
+
+def compare_pieces(parts: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
+    """Applies ``first_alike`` to the lines of each piece; the rows of a piece must follow each other."""
+
+    def compared(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
+        firsts, starts = rows["first"].to_numpy(), [0, *ends[:-1]]
+        found = [first_alike(rows["line"].iloc[a:b], firsts[a:b], similarity) for a, b in zip(starts, ends)]
+        return pd.DataFrame({"key": rows["key"], "alike": np.concatenate(found)})
+
+    held = []
     for part in parts:
-        found = []
-        for at, line, key in zip(part["branch"], part["line"], part["key"]):
-            words = np.array(line.split(" "), dtype=object)
-            if at != leaf:
-                leaf, templates, names = at, np.empty((0, len(words)), dtype=object), []
-            shares = ((templates == words) | (templates == WILDCARD)).mean(axis=1)
-            if names and shares.max() >= similarity:
-                best = int(shares.argmax())
-                templates[best][templates[best] != words] = WILDCARD
-            else:
-                best = len(names)
-                templates, names = np.vstack([templates, words]), [*names, key]
-            found.append(names[best])
-        yield part[["leaf", "key"]].assign(template=found)
-
-
-def line_templates(docs: DataFrame, listed: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """The ``template`` of each line (``leaf``, ``key``) whose leaf holds different lines."""
-    sizes = listed.select("leaf", "key").distinct().groupBy("leaf").agg(F.count("*").alias("lines"))
-    shared = stored(sizes.filter("lines > 1"), "shared-leaves")
+        if held and part["piece"].iloc[-1] == held[0]["piece"].iloc[-1]:
+            held.append(part)
+            continue
+        rows = pd.concat([*held, part], ignore_index=True)
+        ends = np.flatnonzero(np.diff(rows["piece"].to_numpy())) + 1
+        if len(ends):
+            yield compared(rows.iloc[: ends[-1]], ends)
+        held = [rows.iloc[ends[-1] if len(ends) else 0 :]]
+    if held:
+        rows = pd.concat(held, ignore_index=True)
+        yield compared(rows, np.array([len(rows)]))
+
+
+def alike_lines(docs: DataFrame, listed: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Per line (``key``) that may have alike ones, the first document (``alike``) with one of them."""
+    sizes = listed.filter("leaf IS NOT NULL").select("leaf", "key").distinct().groupBy("leaf").count()
+    shared = stored(sizes.filter("count > 1").select("leaf"), "shared-leaves")
     lines = masked_lines(docs, least_words).join(bounded_broadcast(shared), "leaf")
-    branch = F.when(F.col("lines") > CROWD, F.col("deeper")).otherwise(F.col("leaf"))
-    lines = lines.groupBy("leaf", "key", branch.alias("branch")).agg(F.min("line").alias("line"))
-    order = ["branch", "leaf", F.char_length("line"), "line"]
-    return lines.repartition("branch").sortWithinPartitions(*order).mapInPandas(
-        lambda parts: parse_leaves(parts, similarity), "leaf long, key long, template long"
-    )
+    lines = stored(lines.groupBy("key").agg(F.min("line").alias("line"), F.min("doc").alias("first")), "parsed-lines")
 
+    @F.pandas_udf("array<long>")
+    def pieces(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda line: line_pieces(line, similarity))
 
-def recurring_lines(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """Per document (``doc``), the places of lines whose template an earlier document has."""
-    listed = stored(masked_lines(docs, least_words).drop("line", "deeper"), "lines")
-    templates = stored(line_templates(docs, listed, least_words, similarity), "line-templates")
-    named = listed.join(templates, ["leaf", "key"], "left").withColumn("template", F.coalesce("template", "key"))
-    spread = named.groupBy("leaf", "template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    again = named.join(spread.filter("first < last"), ["leaf", "template"]).filter("doc > first")
+    dealt = stored(lines.select("key", F.explode(pieces("line")).alias("piece")), "line-pieces")
+    met = dealt.join(dealt.groupBy("piece").count().filter("count > 1"), "piece", "left_semi").join(lines, "key")
+    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("alike", lines.schema["first"].dataType)])
+    found = met.repartition("piece").sortWithinPartitions("piece", "first", "key").mapInPandas(
+        lambda parts: compare_pieces(parts, similarity), schema
+    )
+    return found.groupBy("key").agg(F.min("alike").alias("alike"))
+
+
+def recurring_lines(docs: DataFrame, least_words: int, similarity: float, least_docs: int) -> DataFrame:
+    """Per document (``doc``), the places of lines that an earlier document has."""
+    listed = stored(masked_lines(docs, least_words).drop("line"), "lines")
+    alike = stored(alike_lines(docs, listed, least_words, similarity), "alike-lines")
+    ends = [F.min("doc").alias("first"), F.max("doc").alias("last")]
+    spread = listed.filter("NOT short").groupBy("key").agg(*ends).join(alike, "key", "left")
+    spread = spread.select("key", F.least("first", "alike").alias("first"), "last")
+    common = listed.filter("short").select("key", "doc").distinct().groupBy("key").agg(*ends, F.count("*").alias("docs"))
+    spread = spread.union(common.filter(F.col("docs") >= least_docs).drop("docs"))
+    again = listed.join(spread.filter("first < last").drop("last"), "key").filter("doc > first")
     return again.groupBy("doc").agg(F.collect_set("pos").alias("dropped"))
 
 
-def drop_recurring_lines(docs: DataFrame, least_words: int = 4, similarity: float = 0.8) -> DataFrame:
-    """``docs`` without lines that repeat a template of a document with a smaller ``doc_id``.
+def drop_recurring_lines(
+    docs: DataFrame, least_words: int = 4, similarity: float = 0.8, least_docs: int = 10
+) -> DataFrame:
+    """``docs`` without lines that a document with a smaller ``doc_id`` has, too.
 
-    Adds ``lines_dropped``. Lines of fewer than ``least_words`` words stay, as do
-    repeats within one document; lines are of one template when they have as many
-    words and agree on the leading ones and on a share of ``similarity`` of all.
+    Adds ``lines_dropped``. Lines are the same when they have as many words and
+    agree on the leading ones and on a share of ``similarity`` of the constant
+    ones. Lines of fewer than ``least_words`` words recur by chance as well: they
+    go only when at least ``least_docs`` documents have them, letter for letter, and
+    stay if they have no letters. Repeats within one document stay.
     A document that loses all its words leaves; one that had none stays, null or
     empty as it was. Rows that repeat an id count as one document; rows without
     an id lose nothing. Other columns are kept.
     """
     texts = docs.select("doc_id", "text")
-    dropped = recurring_lines(texts, least_words, similarity).withColumnRenamed("doc", "_doc")
+    dropped = recurring_lines(texts, least_words, similarity, least_docs).withColumnRenamed("doc", "_doc")
     lines = F.filter(F.split("text", "\n"), lambda line, pos: ~F.array_contains("dropped", pos))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
     joined = docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text)

@@ -105,6 +105,30 @@ def test_shared_lines_stay_in_the_first_document_only(spark):
     assert {i: r.text for i, r in found.items()} == {1: texts[1], 2: odd, 4: texts[4], 5: None, 6: ""}
 
 
+def lines_left(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+
+
+def test_a_shared_line_goes_however_many_variants_it_has(spark):
+    """Made-up lines that differ in the sixth word."""
+    texts = [f"This page was written by {chr(97 + i % 26)}{chr(97 + i // 26)}x for all our readers" for i in range(600)]
+    assert lines_left(spark, texts) == {0: texts[0]}
+
+
+def test_short_and_unspaced_lines_recur_by_their_text(spark):
+    """Made-up lines; two documents share a short one by chance."""
+    unspaced = "本网站的所有内容均受法律保护"
+    texts = [f"All rights reserved.\nown{chr(97 + i)}" for i in range(10)] + ["By chance\n" + unspaced, "By chance\n" + unspaced]
+    left = lines_left(spark, texts)
+    assert left == {0: texts[0]} | {i: f"own{chr(97 + i)}" for i in range(1, 10)} | {10: texts[10], 11: "By chance"}
+
+
+def test_rows_of_numbers_go_only_when_equal(spark):
+    texts = ["1 2 3 4 5", "6 7 8 9 10", "1 2 3 4 5", "| 1 | 2 | 3 |", "| 4 | 5 | 6 |"]
+    assert lines_left(spark, texts) == {i: texts[i] for i in (0, 1, 3, 4)}
+
+
 def test_masks_cover_every_choice_of_positions():
     masks = simhash.covering_masks(2)
     assert all(any(not m >> a & 1 and not m >> b & 1 for m in masks) for a in range(64) for b in range(a))
