@@ -10,11 +10,14 @@ vectors look like, and no list of pairs is ever written: a block returns counts
 of links and a forest that connects what it linked.
 
 The chance to find a pair at angle t among n vectors is about
-``1 - (1 - (1 - t/pi) ** log2(n / window)) ** passes``.
+``1 - (1 - (1 - t/pi) ** log2(n / window)) ** passes``; the number of passes
+follows from it. Vectors with equal signs are shuffled anew in each pass. In groups
+of more vectors than a window holds, all pairs are counted, block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -27,6 +30,14 @@ from storepulse.llm.lineage import stored
 
 BLOCK_ROWS = 2048
 SIGN_BITS = 63
+LEAST_PASSES = 12
+
+
+def passes_for(vectors: int, threshold: float, window: int, recall: float) -> int:
+    """Passes that find a pair at ``threshold`` among so many vectors with the chance ``recall``."""
+    alike = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    met = alike ** math.log2(max(vectors / window, 2))
+    return LEAST_PASSES if met >= 1 else max(LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log1p(-met)))
 
 
 def usable(vector: str) -> Column:
@@ -62,12 +73,13 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
 
 
 def sorted_places(words: DataFrame) -> DataFrame:
-    """Adds ``place``, the position in the order of ``pass``, ``word`` and ``id``.
+    """Adds ``place``, the position in the order of ``pass`` and ``word``; ties fall by a hash of both ``pass`` and ``id``.
 
     The sort runs over ranges side by side; the rows of each range are counted
     and the counts, one per range, shift the places within.
     """
-    ordered = words.repartitionByRange("pass", "word", "id").sortWithinPartitions("pass", "word", "id")
+    order = ["pass", "word", "tie", "id"]
+    ordered = words.withColumn("tie", F.xxhash64("pass", "id")).repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = stored(ordered.select("id", "pass", F.monotonically_increasing_id().alias("at")), "order")
     ordered = ordered.withColumn("range", F.shiftright("at", 33))
     counts = ordered.groupBy("range").agg(F.count("*").alias("rows"))
@@ -124,12 +136,49 @@ def _compare_block(threshold: float, window: int) -> Callable[[tuple, pd.DataFra
     return compare
 
 
+def _count_blocks(threshold: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Links between the vectors of two blocks of a group, or within one."""
+
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        a, b = rows[rows["block"] == low], rows[rows["block"] == high]
+        if not len(a) or not len(b):
+            return pd.DataFrame({"id": [], "links": []}).astype("int64")
+        left, right = unit_rows(a["vector"]), unit_rows(b["vector"])
+        copies_a, copies_b = a["copies"].to_numpy(np.float64), b["copies"].to_numpy(np.float64)
+        to_a, to_b = np.zeros(len(a)), np.zeros(len(b))
+        for start in range(0, len(a), 256):
+            own = slice(start, start + 256)
+            near = left[own] @ right.T >= threshold
+            if low == high:
+                near[np.arange(len(near)), start + np.arange(len(near))] = False
+            to_a[own] = near @ copies_b
+            to_b += copies_a[own] @ near
+        found = [(a, to_a)] if low == high else [(a, to_a), (b, to_b)]
+        return pd.concat([pd.DataFrame({"id": r["id"], "links": n.astype(np.int64)}) for r, n in found])
+
+    return count
+
+
+def all_links(classes: DataFrame, components: DataFrame, threshold: float, window: int) -> DataFrame:
+    """The exact number of ``links`` of each vector in a component of more than ``window`` vectors."""
+    sizes = components.groupBy("component").agg(F.count("*").alias("size")).filter(F.col("size") > window)
+    members = components.join(sizes, "component").withColumnRenamed("node", "id").join(classes, "id")
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    members = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks)})
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    dealt = dealt.select("component", *pair, "block", "id", "copies", "vector")
+    found = dealt.groupBy("component", "low", "high").applyInPandas(_count_blocks(threshold), "id long, links long")
+    return found.groupBy("id").agg(F.sum("links").alias("all_links"))
+
+
 def vector_groups(
     vectors: DataFrame,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.9,
-    passes: int = 12,
+    recall: float = 0.99,
     window: int = 512,
     seed: int = 0,
 ) -> DataFrame:
@@ -138,7 +187,8 @@ def vector_groups(
     Vectors link when their cosine is at least ``threshold``. ``n_links`` counts
     the other rows a row is linked with, ``component_id`` is the smallest id that
     links reach, and ``kept`` marks the rows with that id. Equal vectors are
-    compared as one, so copies cost nothing. Vectors that are null or zero or
+    compared as one, so copies cost nothing. A pair at the threshold is found with
+    the chance ``recall``. Vectors that are null or zero or
     hold components that are null or not finite link with nothing, as do vectors
     of different lengths and rows without an id. Other columns are ignored.
     """
@@ -151,6 +201,7 @@ def vector_groups(
         classes.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         "vectors",
     )
+    passes = passes_for(classes.count(), threshold, window, recall)
     words = classes.select("id", F.posexplode(sign_words("vector", passes, seed)).alias("pass", "word"))
     places = sorted_places(words).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pass", "place"))).alias("p"))
     placed = classes.join(places.select("id", F.col("p.place").alias("places")), "id")
@@ -167,11 +218,12 @@ def vector_groups(
     judged = (
         classes.select("same_0", "same_1", "id", "copies")
         .join(links, "id", "left")
+        .join(all_links(classes, components, threshold, window), "id", "left")
         .join(components.withColumnRenamed("node", "id"), "id", "left")
         .select(
             "same_0",
             "same_1",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("all_links", "links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "id").alias("component_id"),
         )
     )

@@ -105,6 +105,17 @@ def test_shared_lines_stay_in_the_first_document_only(spark):
     assert {i: r.text for i, r in found.items()} == {1: texts[1], 2: odd, 4: texts[4], 5: None, 6: ""}
 
 
+def test_all_links_of_a_group_larger_than_the_window_count(spark):
+    drawn = np.random.default_rng(2)
+    vectors = drawn.standard_normal(16) + 0.001 * drawn.standard_normal((2500, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert {r.n_links for r in vector_dedup.vector_groups(rows, window=32).collect()} == {2499}
+
+
+def test_passes_grow_with_the_table():
+    assert [vector_dedup.passes_for(10**n, 0.9, 512, 0.99) for n in (3, 5, 6, 7, 8)] == [12, 13, 23, 40, 68]
+
+
 def lines_left(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
