@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.llm.centroid_clusters import cluster_vectors
 from storepulse.llm.decontamination import benchmark_matches, contaminated
+from storepulse.llm.hash_tree import digest, fold, merkle_manifest, proof_nodes, record_digest
 from storepulse.llm.language_id import identify_languages, language_samples
 from storepulse.llm.line_templates import drop_recurring_lines
 from storepulse.llm.packing import pack_documents
 from storepulse.llm.quality import QualityModel, quality_score, train_quality_model
+from storepulse.llm.secret_scan import secret_spans
 from storepulse.llm.sharding import shard_manifest
 from storepulse.llm.simhash import simhash_groups
 from storepulse.llm.token_count import count_tokens, ranked_pieces
@@ -128,3 +131,62 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     score = quality_score("text", quality_model(docs, table(spark, path, "labels")))
     scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def _hex(digest_column: str | Column) -> Column:
+    return F.lower(F.hex(digest_column))
+
+
+def document_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's place in the hash tree, and whether a copy without line breaks is told apart.
+
+    The copy is made for half of the documents; ``verified`` is false where it differs.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    joined = F.when(_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    copies = {"copy": record_digest(*fields, joined)}
+    manifest = merkle_manifest(table(spark, path, "documents"), [*fields, "text"], carry=copies)
+    return manifest.withColumn("folded", fold("copy", "steps")).select(
+        "doc_id",
+        _hex("leaf").alias("leaf"),
+        _hex("subroot").alias("subroot"),
+        _hex("root").alias("root"),
+        _hex(digest(proof_nodes("steps"))).alias("proof_sha256"),
+        _hex("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """The cluster of each embedding among sixteen, and how tight the clusters are."""
+    vectors = table(spark, path, "embeddings")
+    assigned, centroids = cluster_vectors(vectors, clusters=16, rounds=3, dims=64, scale=64)
+    text = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    described = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.expr("sum(inertia) OVER ()").alias("inertia"),
+        F.sha2(text.cast("binary"), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", *described.columns[1:])
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, path: str) -> DataFrame:
+    """Where each document holds something like a password or key, by form and by name."""
+    found = table(spark, path, "documents").select("doc_id", secret_spans("text").alias("spans"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("spans", lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id",
+        *map(number, ("assign", "access", "hex")),
+        F.sha2(_listed(by_form).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        number("literal"),
+    )
