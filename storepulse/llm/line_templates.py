@@ -2,63 +2,112 @@
 
 Lines are parsed the way log messages are. What follows the first digit of a word
 is a wildcard, as are words without letters, so dates and counters never tell lines
-apart. Two lines are alike when they have as many words, the same leading ones and
-agree on most constant words; wildcards never count as agreement. Lines that are
-mostly wildcards, such as rows of numbers, are only alike when their texts are equal.
-
-Alike lines differ in few words. Dealt into one more piece than that, they have a
-piece in common, so only lines that share a piece are compared, and no pair is lost
-however many lines open with the same words. Each piece gives the first document
-with an alike line; the smallest over all pieces holds.
+apart. The number of words and the leading ones lead to a leaf of the template tree.
+There, lines that agree on most constant words form a template: the words that all
+of them have, and wildcards where they differ. Wildcards never count as agreement.
+Lines that are mostly wildcards, such as rows of numbers, only recur when their texts
+are equal.
+
+Lines of one template differ in few words. Dealt into one more piece than that, they
+have a piece in common, so only lines that share a piece are compared, and no pair is
+lost however many lines open with the same words. A line recurs if any template that
+it helps to form was in an earlier document.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions.sizing import bounded_broadcast
 from storepulse.llm.lineage import stored
+from storepulse.llm.memo import Memo
 
 WILDCARD = "*"
+#: Fewer documents never make a short line common.
+LEAST_DOCS = 10
+#: Lines handed on at a time.
+BATCH_LINES = 50_000
 #: Leading words that alike lines share.
 DEPTH = 3
-#: Words without letters, as they stand once digits and what follows them are masked.
-LETTERLESS = r"([ \n])[^\s\p{L}\p{M}]+(?=[ \n]|$)"
 #: Characters of scripts without blanks between words; each is parsed as a word and measured as half of one.
-UNSPACED = r"[\x{0E00}-\x{3FFFF}&&[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]]"
+UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]")
+_DIGIT = re.compile("[0-9]")
+LINES = "pos int, line string, leaf long, key long, short boolean"
 
 
-def masked_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """One row per line: ``doc``, ``pos``, masked ``line``, ``leaf``, ``key``, and whether it is ``short``.
+def _mask(word: str) -> str:
+    """A word with a wildcard for what may vary; one of an unspaced script becomes several."""
+    digit = _DIGIT.search(word)
+    if digit:
+        word = word[: digit.start()] + WILDCARD
+    if not word.isascii() and UNSPACED.search(word):
+        return " ".join(map(_mask, UNSPACED.sub(r" \g<0> ", word).split())) if len(word) > 1 else word
+    return word if any(map(str.isalpha, word)) else WILDCARD
+
+
+_MASKED = Memo(_mask)
+
+
+def _hash(text: str) -> int:
+    """64 bits of a text, signed."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
 
-    Equal lines have one ``key``; ``leaf`` is null for lines that are only compared as a whole.
+def parse_lines(text: str | None, least_words: int) -> Iterator[tuple[int, str | None, int | None, int, bool]]:
+    """Each line's place, masked words, leaf and key, and whether it is short.
+
+    Equal lines have one key. Lines that are only compared as a whole have neither words nor leaf.
+    Lines without words, and short ones without letters, are left out.
     """
-    # Whole texts are masked before they are split, and split by an outer explode: Spark then does it once.
-    beyond_ascii = F.octet_length("text") > F.char_length("text")
-    spaced = F.when(beyond_ascii, F.regexp_replace("text", f"({UNSPACED})", " $1 ")).otherwise(F.col("text"))
-    masked = F.regexp_replace(F.concat(F.lit(" "), spaced), r"[0-9]\S*+", WILDCARD)
-    masked = F.regexp_replace(masked, r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " ")
-    masked = F.regexp_replace(masked, LETTERLESS, f"$1{WILDCARD}")
-    both = F.arrays_zip(F.split(masked, "\n"), F.split("text", "\n")).cast("array<struct<line:string,whole:string>>")
-    lines = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), F.posexplode_outer(both).alias("pos", "both"))
-    lines = lines.select("doc", "pos", F.trim("both.line").alias("line"), F.trim("both.whole", F.lit(" \t\r")).alias("whole"))
-    n = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    apart = F.concat(F.lit(" "), F.replace("line", F.lit(" "), F.lit("  ")), F.lit(" "))
-    wild = (F.char_length(apart) - F.char_length(F.replace(apart, F.lit(" * "), F.lit("")))) / 3
-    unspaced = F.when(F.octet_length("line") > F.char_length("line"), F.regexp_count("line", F.lit(UNSPACED))).otherwise(0)
-    lines = lines.filter("line != ''").withColumns({"n": n, "constant": n - wild, "short": n - unspaced / 2 < least_words})
-    parsed = ~F.col("short") & (F.col("constant") * 2 >= F.col("n"))
-    leaf = F.when(parsed, F.xxhash64("n", F.substring_index("line", " ", DEPTH)))
-    key = F.when(parsed, F.xxhash64("line")).otherwise(F.xxhash64(F.lit(1), "whole"))
-    return lines.filter("NOT short OR constant > 0").select("doc", "pos", "line", leaf.alias("leaf"), key.alias("key"), "short")
+    for pos, whole in enumerate((text or "").split("\n")):
+        line = " ".join(map(_MASKED.__getitem__, whole.split()))
+        words = line.split(" ")
+        constant, size = len(words) - words.count(WILDCARD), len(words)
+        if not line.isascii():
+            size -= len(UNSPACED.findall(line)) / 2
+        short = size < least_words
+        if not line or (short and not constant):
+            continue
+        if not short and constant * 2 >= len(words):
+            yield pos, line, _hash(f"{len(words)} {' '.join(words[:DEPTH])}"), _hash(line), short
+        else:
+            yield pos, None, None, _hash(f" {whole.strip()}"), short
+
+
+def masked_lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """One row per line of each document (``doc``), as ``parse_lines`` gives it."""
+    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), "text")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, lines = [], []
+            for row, text in enumerate(batch.column(1)):
+                found = list(parse_lines(text.as_py(), least_words))
+                rows += [row] * len(found)
+                lines += found
+                if len(lines) >= BATCH_LINES:
+                    yield listed(batch, rows, lines)
+                    rows, lines = [], []
+            if lines:
+                yield listed(batch, rows, lines)
+
+    def listed(batch: pa.RecordBatch, rows: list[int], lines: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*lines), kinds)]
+        return pa.record_batch([batch.column(0).take(pa.array(rows)), *columns], names=names)
+
+    schema = T.StructType([texts.schema["doc"], *T._parse_datatype_string(LINES)])
+    names, kinds = schema.names, [pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
+    return texts.mapInArrow(parse, schema)
 
 
 def line_pieces(line: str, similarity: float) -> list[int]:
@@ -68,33 +117,39 @@ def line_pieces(line: str, similarity: float) -> list[int]:
     if pieces == 1:
         return []
     lead = f"{len(words)} {' '.join(words[:DEPTH])}"
-    texts = (f"{i} {lead} {' '.join(words[DEPTH + i :: pieces])}" for i in range(pieces))
-    return [int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "big", signed=True) for t in texts]
+    return [_hash(f"{i} {lead} {' '.join(words[DEPTH + i :: pieces])}") for i in range(pieces)]
+
 
+def form_templates(lines: pd.Series, firsts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For lines of one length, sorted by ``firsts``: the first of each line's template, and the template.
 
-def first_alike(lines: pd.Series, firsts: np.ndarray, similarity: float) -> np.ndarray:
-    """For each of some lines of one length, sorted by ``firsts``, the smallest of an alike line."""
+    Each line that no template has taken forms one with all later lines alike to it.
+    A line without others has no template.
+    """
     words = np.array([line.split(" ") for line in lines], dtype=object)
     codes, fixed = pd.factorize(words.ravel())[0].reshape(words.shape), words != WILDCARD
-    found, left = firsts.copy(), np.arange(len(words))
-    for at in range(len(words)):
-        left = left[left > at]
-        if not len(left):
-            break
+    found, templates, left = firsts.copy(), np.full(len(words), None, dtype=object), np.arange(len(words))
+    while len(left) > 1:
+        at, left = left[0], left[1:]
         agreed = ((codes[left] == codes[at]) & fixed[at]).sum(axis=1)
         alike = agreed >= similarity * (fixed[left] | fixed[at]).sum(axis=1)
-        found[left[alike]] = firsts[at]
-        left = left[~alike]
-    return found
+        if alike.any():
+            constant = (codes[left[alike]] == codes[at]).all(axis=0)
+            found[left[alike]] = firsts[at]
+            templates[[at, *left[alike]]] = " ".join(np.where(constant, words[at], WILDCARD))
+            left = left[~alike]
+    return found, templates
 
 
 def compare_pieces(parts: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
-    """Applies ``first_alike`` to the lines of each piece; the rows of a piece must follow each other."""
+    """Applies ``form_templates`` to the lines of each piece; the rows of a piece must follow each other."""
 
     def compared(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
         firsts, starts = rows["first"].to_numpy(), [0, *ends[:-1]]
-        found = [first_alike(rows["line"].iloc[a:b], firsts[a:b], similarity) for a, b in zip(starts, ends)]
-        return pd.DataFrame({"key": rows["key"], "alike": np.concatenate(found)})
+        found = [form_templates(rows["line"].iloc[a:b], firsts[a:b], similarity) for a, b in zip(starts, ends)]
+        alike, templates = map(np.concatenate, zip(*found))
+        formed = pd.DataFrame({"key": rows["key"], "first": alike, "template": templates})
+        return formed[formed["template"].notna()]
 
     held = []
     for part in parts:
@@ -111,11 +166,15 @@ def compare_pieces(parts: Iterator[pd.DataFrame], similarity: float) -> Iterator
         yield compared(rows, np.array([len(rows)]))
 
 
-def alike_lines(docs: DataFrame, listed: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """Per line (``key``) that may have alike ones, the first document (``alike``) with one of them."""
-    sizes = listed.filter("leaf IS NOT NULL").select("leaf", "key").distinct().groupBy("leaf").count()
+def template_members(listed: DataFrame, similarity: float) -> DataFrame:
+    """The templates that different lines form: one row per line (``key``) and ``template`` of it.
+
+    ``first`` is the first document with a line of the template.
+    """
+    parsed = listed.filter("leaf IS NOT NULL")
+    sizes = parsed.select("leaf", "key").distinct().groupBy("leaf").count()
     shared = stored(sizes.filter("count > 1").select("leaf"), "shared-leaves")
-    lines = masked_lines(docs, least_words).join(bounded_broadcast(shared), "leaf")
+    lines = parsed.join(bounded_broadcast(shared), "leaf")
     lines = stored(lines.groupBy("key").agg(F.min("line").alias("line"), F.min("doc").alias("first")), "parsed-lines")
 
     @F.pandas_udf("array<long>")
@@ -124,45 +183,77 @@ def alike_lines(docs: DataFrame, listed: DataFrame, least_words: int, similarity
 
     dealt = stored(lines.select("key", F.explode(pieces("line")).alias("piece")), "line-pieces")
     met = dealt.join(dealt.groupBy("piece").count().filter("count > 1"), "piece", "left_semi").join(lines, "key")
-    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("alike", lines.schema["first"].dataType)])
-    found = met.repartition("piece").sortWithinPartitions("piece", "first", "key").mapInPandas(
+    doc_type = T.StructField("first", lines.schema["first"].dataType)
+    schema = T.StructType([T.StructField("key", T.LongType()), doc_type, T.StructField("template", T.StringType())])
+    return met.repartition("piece").sortWithinPartitions("piece", "first", "key").mapInPandas(
         lambda parts: compare_pieces(parts, similarity), schema
     )
-    return found.groupBy("key").agg(F.min("alike").alias("alike"))
 
 
-def recurring_lines(docs: DataFrame, least_words: int, similarity: float, least_docs: int) -> DataFrame:
-    """Per document (``doc``), the places of lines that an earlier document has."""
-    listed = stored(masked_lines(docs, least_words).drop("line"), "lines")
-    alike = stored(alike_lines(docs, listed, least_words, similarity), "alike-lines")
+def line_templates(docs: DataFrame, least_words: int = 4, similarity: float = 0.8) -> DataFrame:
+    """The templates of lines that recur with other words: ``template``, ``documents``, ``first``.
+
+    ``documents`` counts the documents with such a line and ``first`` is the first of them.
+    """
+    listed = stored(masked_lines(docs, least_words), "lines")
+    members = stored(template_members(listed, similarity), "template-members")
+    placed = listed.select("key", "doc").distinct().join(members.select("key", "template").distinct(), "key")
+    return placed.groupBy("template").agg(F.count_distinct("doc").alias("documents"), F.min("doc").alias("first"))
+
+
+def recurring_lines(docs: DataFrame, least_words: int, similarity: float, least_share: float) -> DataFrame:
+    """Per document (``doc``), the places (``lines``) of lines that an earlier document has."""
+    listed = stored(masked_lines(docs, least_words), "lines")
+    members = template_members(listed, similarity).groupBy("key").agg(F.min("first").alias("alike"))
     ends = [F.min("doc").alias("first"), F.max("doc").alias("last")]
-    spread = listed.filter("NOT short").groupBy("key").agg(*ends).join(alike, "key", "left")
+    spread = listed.filter("NOT short").groupBy("key").agg(*ends).join(stored(members, "alike-lines"), "key", "left")
     spread = spread.select("key", F.least("first", "alike").alias("first"), "last")
+    least_docs = max(LEAST_DOCS, least_share * docs.count())
     common = listed.filter("short").select("key", "doc").distinct().groupBy("key").agg(*ends, F.count("*").alias("docs"))
     spread = spread.union(common.filter(F.col("docs") >= least_docs).drop("docs"))
-    again = listed.join(spread.filter("first < last").drop("last"), "key").filter("doc > first")
-    return again.groupBy("doc").agg(F.collect_set("pos").alias("dropped"))
+    again = stored(spread.filter("first < last").drop("last"), "recurring-lines")
+    again = listed.select("doc", "pos", "key").join(bounded_broadcast(again), "key").filter("doc > first")
+    return again.groupBy("doc").agg(F.collect_set("pos").alias("lines"))
+
+
+def without_lines(text: str | None, places: np.ndarray | None) -> str | None:
+    """A text without the lines at some places; None where no places are given."""
+    if text is None or places is None:
+        return None
+    places = set(places)
+    return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in places)
 
 
 def drop_recurring_lines(
-    docs: DataFrame, least_words: int = 4, similarity: float = 0.8, least_docs: int = 10
+    docs: DataFrame, least_words: int = 4, similarity: float = 0.8, least_share: float = 0.001
 ) -> DataFrame:
     """``docs`` without lines that a document with a smaller ``doc_id`` has, too.
 
-    Adds ``lines_dropped``. Lines are the same when they have as many words and
-    agree on the leading ones and on a share of ``similarity`` of the constant
-    ones. Lines of fewer than ``least_words`` words recur by chance as well: they
-    go only when at least ``least_docs`` documents have them, letter for letter, and
-    stay if they have no letters. Repeats within one document stay.
+    Adds ``lines_dropped``, or replaces a column of that name. Lines are the same
+    when they have as many words and agree on the leading ones and on a share of
+    ``similarity`` of the constant ones. Lines of fewer than ``least_words`` words
+    recur by chance as well, and the more so the more documents there are: they go
+    only when a share of ``least_share`` of all documents has them, letter for letter
+    (``LEAST_DOCS`` documents at least), and stay if they have no letters. Repeats
+    within one document stay.
     A document that loses all its words leaves; one that had none stays, null or
     empty as it was. Rows that repeat an id count as one document; rows without
-    an id lose nothing. Other columns are kept.
+    an id lose nothing. Other columns are kept, whatever their names.
     """
-    texts = docs.select("doc_id", "text")
-    dropped = recurring_lines(texts, least_words, similarity, least_docs).withColumnRenamed("doc", "_doc")
-    lines = F.filter(F.split("text", "\n"), lambda line, pos: ~F.array_contains("dropped", pos))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    joined = docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text)
-    kept = joined.filter(F.col("dropped").isNull() | F.col("text").rlike(r"\S"))
-    count = F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped"))
-    return kept.withColumn("lines_dropped", count).select(*docs.columns, "lines_dropped")
+
+    @F.pandas_udf("string")
+    def shortened(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series(map(without_lines, texts, places), dtype=object)
+
+    found = recurring_lines(docs.select("doc_id", "text"), least_words, similarity, least_share)
+    rows = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("doc"), "left")
+    touched = F.col("lines").isNotNull()
+    # Only texts that lose lines are handed to Python.
+    rows = rows.withColumn("shorter", shortened(F.when(touched, F.col("row.text")), "lines"))
+    rows = rows.filter(~touched | F.col("shorter").rlike(r"\S"))
+    changed = {
+        "text": F.when(touched, F.col("shorter")).otherwise(F.col("row.text")),
+        "lines_dropped": F.when(touched, F.size("lines")).otherwise(0),
+    }
+    names = [*(c for c in docs.columns if c != "lines_dropped"), "lines_dropped"]
+    return rows.select(*((changed[c] if c in changed else F.col("row").getField(c)).alias(c) for c in names))
