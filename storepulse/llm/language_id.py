@@ -7,7 +7,6 @@ language. Samples are raw zstandard dictionaries cut from labelled texts.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
@@ -15,27 +14,27 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: What bounds the samples: texts per language, and characters taken from each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 800, 200
+#: What bounds the samples: whole texts per language, and languages, the most frequent first.
+SAMPLE_TEXTS, SAMPLE_LANGUAGES = 60, 200
+#: Long texts are compressed in pieces of so many bytes, each with the sample in reach.
+PIECE_BYTES = 16_384
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id") -> dict[str, bytes]:
-    """A sample of text for each value of ``lang``, at most ``SAMPLE_TEXTS`` excerpts long.
+    """A sample of text for each value of ``lang``: ``SAMPLE_TEXTS`` whole texts at most.
 
     Texts are chosen by a hash of ``order``, so the choice depends on nothing
     else. Rows without a text or a language are left out. Each language is first
     thinned to a few times the texts wanted, so a common one is no more work for
-    the task that ranks it than a rare one.
+    the task that ranks it than a rare one. Other columns are ignored.
     """
-    sizes = labelled.groupBy(F.col(lang).alias("name")).agg((F.count("*") / (4 * SAMPLE_TEXTS)).alias("excess"))
-    thinned = labelled.join(F.broadcast(sizes), F.col(lang) == F.col("name")).filter(
-        F.pmod(F.xxhash64(F.lit("thin"), order), F.greatest(F.ceil("excess"), F.lit(1))) == 0
-    )
-    some = thinned.filter(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0)).select(
-        F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(order).alias("at")
-    )
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit("order"), order).alias("at"))
+    labelled = labelled.filter("lang IS NOT NULL AND length(trim(text)) > 0")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
+    sizes = sizes.orderBy(F.desc("texts"), "lang").limit(SAMPLE_LANGUAGES)
+    one_in = F.greatest(F.floor(F.col("texts") / (4 * SAMPLE_TEXTS)), F.lit(1))
+    some = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("at"), one_in) == 0)
     place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY at, text)")
     chosen = some.withColumn("place", place).filter(F.col("place") <= SAMPLE_TEXTS).orderBy("lang", "place")
     samples: dict[str, bytes] = {}
@@ -44,6 +43,10 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     return samples
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
+    return sum(len(compressor.compress(data[at : at + PIECE_BYTES])) for at in range(0, len(data), PIECE_BYTES))
+
+
 def _as_bytes(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace")
 
@@ -82,8 +85,9 @@ def identify_languages(
     texts that are null or have no letter; of equals, the one with the longer sample).
     ``margin`` is the share by which the next language's result is larger.
     ``lang_pred`` is ``nearest``, or ``und`` where the margin is below
-    ``least_margin``. Without samples all are ``und``. Whole texts are compressed;
-    other columns are ignored.
+    ``least_margin``. Without samples all are ``und``. Whole texts are compressed, long
+    ones piece by piece, so the margin does not shrink with their length; other
+    columns are ignored.
     """
     listed = tuple(sorted(samples.items(), key=lambda item: (-len(item[1]), item[0])))
 
@@ -92,11 +96,11 @@ def identify_languages(
         compressors = _compressors(listed)
         found = []
         for text in texts:
-            if not compressors or not text or not _LETTER.search(text):
+            if not compressors or not text or not any(map(str.isalpha, text)):
                 found.append((UNDETERMINED, 0.0))
                 continue
             data = _as_bytes(text)
-            sizes = [len(c.compress(data)) for c in compressors.values()]
+            sizes = [_compressed_size(c, data) for c in compressors.values()]
             least, *others = sorted(sizes)
             margin = 1 - least / others[0] if others else 1.0
             found.append((listed[sizes.index(least)][0], margin))
