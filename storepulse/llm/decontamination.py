@@ -43,18 +43,20 @@ def benchmark_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def positional_index(docs: DataFrame, vocabulary: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Where the words of ``vocabulary`` (``word``, ``term``) stand in ``docs``.
 
-    Rows are ``doc``, ``pos`` and ``term``. Each document also has a row of term
-    -1, whose ``pos`` is its number of words.
+    Rows are ``doc``, a number of the row in ``docs``, ``pos`` and ``term``. Each
+    document also has a row of term -1, whose ``pos`` is its number of words; only
+    that row has the document's ``id``.
     """
     words = _words(F.col(text_col))
-    parts = docs.select(F.col(id_col).alias("doc"), words.alias("w"))
+    parts = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), words.alias("w"))
     blanks = (F.element_at("w", 1) == "").cast("int") + (F.element_at("w", -1) == "").cast("int")
     count = F.greatest(F.size("w") - blanks, F.lit(0))
-    spread = parts.select("doc", count.alias("n"), F.posexplode(F.array_append("w", END)).alias("pos", "word"))
+    spread = parts.select("doc", "id", count.alias("n"), F.posexplode(F.array_append("w", END)).alias("pos", "word"))
     spread = spread.withColumn("word", _lower(F.col("word")))
     ended = vocabulary.union(vocabulary.sparkSession.range(1).select(F.lit(END), F.lit(-1).cast("long")))
     postings = spread.join(bounded_broadcast(ended), "word")
-    return postings.select("doc", F.when(F.col("term") < 0, F.col("n")).otherwise(F.col("pos")).alias("pos"), "term")
+    last = F.col("term") < 0
+    return postings.select("doc", F.when(last, F.col("n")).otherwise(F.col("pos")).alias("pos"), "term", F.when(last, F.col("id")).alias("id"))
 
 
 def search_terms(words: DataFrame, counts: DataFrame, window: int) -> DataFrame:
@@ -116,9 +118,8 @@ def benchmark_matches(
     (proximity matches).
 
     Words are in lower case (A-Z). Null and empty texts have no words and match
-    nothing, as do rows without an id. Rows that repeat an id count as versions
-    of one document: what one of them has is reported for each. Other columns
-    are ignored.
+    nothing. Each row is matched by itself, also where rows repeat an id or have none.
+    Whole texts are searched, however long. Other columns are ignored.
     """
     words = stored(benchmark_words(items, item_col, item_text_col), "benchmark-words")
     terms = words.select("word").distinct().select("word", F.monotonically_increasing_id().alias("term"))
@@ -128,7 +129,7 @@ def benchmark_matches(
     counts = index.groupBy("term").agg(F.count("*").alias("rows"))
     search = stored(search_terms(words, counts, window), "search-terms")
     sizes = search.groupBy("item").agg(F.count("*").alias("terms"))
-    places = index.join(bounded_broadcast(search.join(sizes, "item")), "term")
+    places = index.drop("id").join(bounded_broadcast(search.join(sizes, "item")), "term")
     places = stored(places.withColumn("shift", F.col("pos") - F.col("at")), "places")
 
     found = stored(_passages(index, words, places, window), "passages")
@@ -139,13 +140,13 @@ def benchmark_matches(
     )
     near = _near(places, reach).join(found.select("doc", "item_id").distinct(), ["doc", "item_id"], "left_anti")
     near = near.groupBy("doc").agg(F.count("*").alias("n_near"))
-    totals = index.filter("term = -1").select("doc", F.col("pos").cast("long").alias("n_words"))
+    totals = index.filter("term = -1").select("doc", "id", F.col("pos").cast("long").alias("n_words"))
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     return (
         totals.join(hits, "doc", "left")
         .join(near, "doc", "left")
         .select(
-            F.col("doc").alias(id_col),
+            F.col("id").alias(id_col),
             "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.size(ids).cast("long").alias("n_items"),
