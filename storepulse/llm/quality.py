@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from storepulse.llm.lineage import stored
 from storepulse.llm.memo import Memo
 
-#: What bounds the training: labelled texts, and characters of each that word vectors learn from.
-SAMPLE_TEXTS, CONTEXT_CHARS = 8000, 1500
+#: What bounds the training: labelled texts, and those of them that word vectors learn from. All are read whole.
+SAMPLE_TEXTS, CONTEXT_TEXTS = 8000, 3000
+#: Words of a text that are looked up at a time.
+POOLED_WORDS = 50_000
 WORD_ROWS, WIDTH, ONES, REACH = 2**15, 64, 8, 2
 HIDDEN, STEPS, RATE = 32, 600, 0.01
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -65,9 +67,12 @@ def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
     """A document's features; all 0 for a text without words."""
     features, rows = np.zeros(WIDTH + 1, dtype=np.float32), word_rows(text)
     if len(rows):
-        words = vectors[rows]
-        features[:WIDTH] = words.mean(axis=0)
-        features[WIDTH] = np.einsum("ij,ij->", words[1:], words[:-1]) / len(rows)
+        total = np.zeros(WIDTH + 1)
+        for at in range(0, len(rows), POOLED_WORDS):
+            words = vectors[rows[at : at + POOLED_WORDS + 1]]  # and the next one, for the last pair
+            total[:WIDTH] += words[:POOLED_WORDS].sum(axis=0)
+            total[WIDTH] += np.einsum("ij,ij->", words[1:], words[:-1])
+        features[:] = total / len(rows)
     return features
 
 
@@ -139,11 +144,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Qu
     at = F.xxhash64("doc_id").alias("at")
     chosen = F.broadcast(known.select("doc_id", "label", at).orderBy("at", "doc_id", "label").limit(SAMPLE_TEXTS))
     sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled-sample")
-    excerpts = sample.select("at", F.substring("text", 1, CONTEXT_CHARS).alias("text")).toPandas()
-    if excerpts.empty:
+    context = sample.select("at", "text").orderBy("at", "text").limit(CONTEXT_TEXTS).toPandas()
+    if context.empty:
         layers = [np.zeros((WIDTH + 1, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
         return QualityModel(np.zeros((WORD_ROWS, WIDTH)), np.zeros(WIDTH + 1), np.ones(WIDTH + 1), layers, 1.0)
-    vectors = learn_word_vectors(excerpts.sort_values(["at", "text"])["text"].tolist(), seed)
+    vectors = learn_word_vectors(context["text"].tolist(), seed)
 
     @F.pandas_udf("array<float>")
     def features(texts: pd.Series) -> pd.Series:
