@@ -8,19 +8,18 @@ retention removes them.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.sources.tables import checkpoint_root
+from storepulse.sources.tables import checkpoint_root, output_root
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a local one only where it is unset."""
+    """The folder in ``spark.checkpoint.dir``; where it is unset, one under the output root."""
     root = checkpoint_root(spark)
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        spark.sparkContext.setCheckpointDir(f"{output_root(spark)}/_checkpoints")
         root = checkpoint_root(spark)
     return root
 

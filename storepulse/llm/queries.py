@@ -96,8 +96,8 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, path: str, tokenizers: str | None = None) -> DataFrame:
     """The training sequences of all documents, each described by its place and checksum."""
-    ranks = f"{tokenizers or os.environ[TOKENIZER_DIR]}/byte_bpe_50k.tiktoken"
-    return describe_sequences(pack_documents(table(spark, path, "documents"), ranks))
+    tokenizer = f"{tokenizers or os.environ[TOKENIZER_DIR]}/byte_bpe_50k.json"
+    return describe_sequences(pack_documents(table(spark, path, "documents"), tokenizer))
 
 
 def describe_sequences(sequences: DataFrame) -> DataFrame:

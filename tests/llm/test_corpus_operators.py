@@ -175,7 +175,7 @@ def test_languages_are_told_apart(spark, odd_docs):
 
 def test_packed_ids_give_back_each_document(spark, odd_docs):
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
-    rows = packing.pack_documents(odd_docs.distinct(), f"{TOKENIZERS}/byte_bpe_50k.tiktoken").collect()
+    rows = packing.pack_documents(odd_docs.distinct(), f"{TOKENIZERS}/byte_bpe_50k.json").collect()
     assert len({r.sequence_id for r in rows}) == len(rows)
     assert all(r.length.bit_count() == 1 and r.length <= 1024 and len(r.ids) == 4 * r.length for r in rows)
     for i, text in enumerate(ODD_TEXTS):
