@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training sequences of all documents that are left, with their token ids."""
-    return pack_documents(docs, f"{os.environ[TOKENIZER_DIR]}/byte_bpe_50k.tiktoken")
+    return pack_documents(docs, f"{os.environ[TOKENIZER_DIR]}/byte_bpe_50k.json")
 
 
 STAGES = [
