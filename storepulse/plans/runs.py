@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SNAPSHOT_AS_OF
 from storepulse.operators import acquisition as acq
-from storepulse.operators import approx, channels, cohorts, measures, periods, quality, reports, snapshot, value
-from storepulse.plans import incremental, jobs, multiday
+from storepulse.operators import activity_days, approx, channels, cohorts, households, measures, periods, quality
+from storepulse.operators import reports, snapshot, value
+from storepulse.plans import catalog_refresh, incremental, jobs, multiday, sales_load
+from storepulse.sources.catalog import register_star
 from storepulse.sources.star import read_star, read_table
-from storepulse.sources.tables import output_root, write_version
+from storepulse.sources.tables import new_version_name, output_root, write_version
 
 # A week after the snapshot day, for week-over-week label changes.
 NEXT_SNAPSHOT_AS_OF = DEFAULT_SNAPSHOT_AS_OF.fromordinal(DEFAULT_SNAPSHOT_AS_OF.toordinal() + 7)
@@ -460,3 +462,41 @@ def run_daily_customers_approx(spark: SparkSession, star_path: str) -> DataFrame
 
 
 __all__ = [name for name in dir() if name.startswith("run_")] + ["job_target"]
+
+
+# Named tables, the daily load and what it keeps current -----------------------
+
+
+def run_catalog_kpi_refresh(spark: SparkSession, star_path: str) -> DataFrame:
+    """The weekly snapshot from and to named tables, with codes normalised at load."""
+    target = job_target(spark, "catalog_kpi_refresh", star_path)
+    warehouse, loyalty = (f"{name}_{target.rsplit('/', 1)[1]}" for name in ("warehouse", "loyalty"))
+    register_star(spark, star_path, warehouse, loyalty)
+    return catalog_refresh.catalog_kpi_refresh(spark, warehouse, loyalty, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+
+
+def run_daily_sales_load(spark: SparkSession, star_path: str) -> DataFrame:
+    """The stored sales table after all days that have arrived are loaded."""
+    return sales_load.daily_sales_load(read_star(spark, star_path), job_target(spark, "daily_sales_load", star_path))
+
+
+def run_activity_bitmaps(spark: SparkSession, star_path: str) -> DataFrame:
+    """Each customer's purchase days as stored bit sets, one row per month."""
+    target = f"{job_target(spark, 'activity_bitmaps', star_path)}/{new_version_name('build')}"
+    activity_days.add_activity(channels.eligible_sales(read_star(spark, star_path)), target)
+    return activity_days.stored_activity(spark, target)
+
+
+def run_household_groups(spark: SparkSession, star_path: str) -> DataFrame:
+    """Customers grouped into households through shared cards and codes."""
+    return households.household_groups(*(read_table(spark, star_path, name) for name in ("fact_sales", "customer_cards")))
+
+
+def run_ticket_value_distribution(spark: SparkSession, star_path: str) -> DataFrame:
+    """How ticket values spread per period, year and channel."""
+    return approx.ticket_value_distribution(read_star(spark, star_path), DEFAULT_AS_OF)
+
+
+def run_cohort_overlap_sketches(spark: SparkSession, star_path: str) -> DataFrame:
+    """Estimated overlap of any two monthly buyer groups, online or offline."""
+    return approx.cohort_overlap_sketches(channels.eligible_sales(read_star(spark, star_path)))
