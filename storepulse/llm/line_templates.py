@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from storepulse.functions.sizing import bounded_broadcast
 from storepulse.llm.lineage import stored
 from storepulse.llm.memo import Memo
 
-WILDCARD = "*"
+WILDCARD, NOTHING = "*", frozenset()
 #: Fewer documents never make a short line common.
 LEAST_DOCS = 10
 #: Lines handed on at a time.
@@ -120,24 +121,27 @@ def line_pieces(line: str, similarity: float) -> list[int]:
     return [_hash(f"{i} {lead} {' '.join(words[DEPTH + i :: pieces])}") for i in range(pieces)]
 
 
-def form_templates(lines: pd.Series, firsts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def form_templates(lines: Sequence[str], firsts: Sequence, similarity: float) -> tuple[list, list[str | None]]:
     """For lines of one length, sorted by ``firsts``: the first of each line's template, and the template.
 
     Each line that no template has taken forms one with all later lines alike to it.
     A line without others has no template.
     """
-    words = np.array([line.split(" ") for line in lines], dtype=object)
-    codes, fixed = pd.factorize(words.ravel())[0].reshape(words.shape), words != WILDCARD
-    found, templates, left = firsts.copy(), np.full(len(words), None, dtype=object), np.arange(len(words))
+    words = [line.split(" ") for line in lines]
+    wild = [{at for at, word in enumerate(w) if word == WILDCARD} if WILDCARD in w else NOTHING for w in words]
+    found, templates, left = list(firsts), [None] * len(words), list(range(len(words)))
     while len(left) > 1:
-        at, left = left[0], left[1:]
-        agreed = ((codes[left] == codes[at]) & fixed[at]).sum(axis=1)
-        alike = agreed >= similarity * (fixed[left] | fixed[at]).sum(axis=1)
-        if alike.any():
-            constant = (codes[left[alike]] == codes[at]).all(axis=0)
-            found[left[alike]] = firsts[at]
-            templates[[at, *left[alike]]] = " ".join(np.where(constant, words[at], WILDCARD))
-            left = left[~alike]
+        at, alike, others = left[0], [left[0]], []
+        for other in left[1:]:
+            both_wild = len(wild[at] & wild[other])
+            agreed = sum(map(eq, words[at], words[other])) - both_wild
+            (alike if agreed >= similarity * (len(words[at]) - both_wild) else others).append(other)
+        if len(alike) > 1:
+            columns = zip(*(words[i] for i in alike))
+            template = " ".join(column[0] if column.count(column[0]) == len(column) else WILDCARD for column in columns)
+            for member in alike:
+                found[member], templates[member] = firsts[at], template
+        left = others
     return found, templates
 
 
@@ -145,9 +149,11 @@ def compare_pieces(parts: Iterator[pd.DataFrame], similarity: float) -> Iterator
     """Applies ``form_templates`` to the lines of each piece; the rows of a piece must follow each other."""
 
     def compared(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
-        firsts, starts = rows["first"].to_numpy(), [0, *ends[:-1]]
-        found = [form_templates(rows["line"].iloc[a:b], firsts[a:b], similarity) for a, b in zip(starts, ends)]
-        alike, templates = map(np.concatenate, zip(*found))
+        lines, firsts, alike, templates = rows["line"].tolist(), rows["first"].tolist(), [], []
+        for start, end in zip([0, *ends[:-1]], ends):
+            found = form_templates(lines[start:end], firsts[start:end], similarity)
+            alike += found[0]
+            templates += found[1]
         formed = pd.DataFrame({"key": rows["key"], "first": alike, "template": templates})
         return formed[formed["template"].notna()]
 

@@ -30,9 +30,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed; Spark removes the files once nothing refers to them."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
