@@ -16,7 +16,7 @@ from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SNAPSHOT_AS
 from storepulse.operators import acquisition as acq
 from storepulse.operators import activity_days, approx, channels, cohorts, households, measures, periods, quality
 from storepulse.operators import reports, snapshot, value
-from storepulse.plans import catalog_refresh, incremental, jobs, multiday, sales_load
+from storepulse.plans import catalog_refresh, incremental, jobs, label_sales, multiday, sales_load
 from storepulse.sources.catalog import register_star
 from storepulse.sources.star import read_star, read_table
 from storepulse.sources.tables import new_version_name, output_root, write_version
@@ -500,3 +500,9 @@ def run_ticket_value_distribution(spark: SparkSession, star_path: str) -> DataFr
 def run_cohort_overlap_sketches(spark: SparkSession, star_path: str) -> DataFrame:
     """Estimated overlap of any two monthly buyer groups, online or offline."""
     return approx.cohort_overlap_sketches(channels.eligible_sales(read_star(spark, star_path)))
+
+
+def run_sales_by_label_in_force(spark: SparkSession, star_path: str) -> DataFrame:
+    """Monthly sales by the channel label each customer had when buying."""
+    schedule = read_table(spark, star_path, "refresh_schedule")
+    return label_sales.sales_by_label_in_force(read_star(spark, star_path), schedule)
