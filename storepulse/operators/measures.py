@@ -24,7 +24,7 @@ from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import period_years
 from storepulse.functions.labels import CHANNELS
 from storepulse.operators.channels import eligible_sales
-from storepulse.operators.cohorts import per_period_year, period_activity, ratio
+from storepulse.operators.cohorts import per_period_year, period_activity, period_year_grid, ratio
 from storepulse.sources.star import Star
 
 MONEY = "decimal(28,2)"
@@ -44,6 +44,15 @@ KPIS = (
     "items_per_ticket",
     "revenue_per_item",
 )
+SEGMENT_MEASURES = (
+    "customers",
+    "revenue",
+    "tickets",
+    "items",
+    "revenue_per_customer",
+    "revenue_per_ticket",
+    "items_per_ticket",
+)
 COHORT_FLAGS = {"new": "is_new", "reactivated": "is_reactivated", "lost": "is_lost", "known": "is_known"}
 
 
@@ -172,11 +181,11 @@ def revenue_per_item(history: DataFrame) -> DataFrame:
     return _basket(history, "revenue", "items", "revenue_per_item")
 
 
-def _variance(kpis: DataFrame, keys: list[str]) -> DataFrame:
+def _variance(kpis: DataFrame, keys: list[str], names: tuple[str, ...] = KPIS) -> DataFrame:
     long = kpis.select(
         *keys,
         "year",
-        F.inline(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("value")) for k in KPIS])),
+        F.inline(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("value")) for k in names])),
     )
     pivoted = long.groupBy(*keys, "kpi").agg(
         F.max(F.when(F.col("year") == "CY", F.col("value"))).alias("cy"),
@@ -229,11 +238,12 @@ def segment_kpis(history: DataFrame, cohort: str = "reactivated") -> DataFrame:
         ]
     fields = ["customers", "revenue", "tickets", "items"]
     wide = per_period_year(rows, aggs, {f"{c}__{f}": 0 for c in CHANNEL_CHOICES for f in fields})
-    long = long_by_channel(wide, CHANNEL_CHOICES, fields)
-    return long.select(
-        "period",
-        "year",
-        "channel",
+    return _segment_measures(long_by_channel(wide, CHANNEL_CHOICES, fields), ["period", "year", "channel"])
+
+
+def _segment_measures(sums: DataFrame, keys: list[str]) -> DataFrame:
+    return sums.select(
+        *keys,
         F.col("customers").cast("bigint").alias("customers"),
         F.col("revenue").cast(MONEY).alias("revenue"),
         F.col("tickets").cast("bigint").alias("tickets"),
@@ -244,6 +254,57 @@ def segment_kpis(history: DataFrame, cohort: str = "reactivated") -> DataFrame:
     )
 
 
+def segment_totals(history: DataFrame) -> DataFrame:
+    """Customers, revenue, tickets and items per segment, channel, period and year.
+
+    Segments are ``all`` (every row), ``active`` and the drill-down cohorts. The
+    history is read once and summed per combination of flags and labels, a few
+    hundred rows; only those are copied into the segments and channels they belong
+    to. Groups without customers have zeros.
+    """
+    sums = ["customers", "revenue", "tickets", "items"]
+    flags = {"all": F.lit(True), "active": F.col("is_active")} | {s: F.col(f) for s, f in COHORT_FLAGS.items()}
+    cells = history.groupBy("period", "year", "is_active", *COHORT_FLAGS.values(), "channel", "known_channel").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.sum(c).alias(c) for c in sums[1:]]
+    )
+    segments = [
+        F.struct(
+            F.lit(name).alias("segment"),
+            flag.alias("member"),
+            F.col("known_channel" if name in ("lost", "known") else "channel").alias("label"),
+        )
+        for name, flag in flags.items()
+    ]
+    members = (
+        cells.select("period", "year", *sums, F.inline(F.array(*segments)))
+        .where("member")
+        .select("period", "year", "segment", F.explode(F.array_compact(F.array(F.lit(ALL), "label"))).alias("channel"), *sums)
+    )
+    groups = F.array(*[F.struct(F.lit(s).alias("segment"), F.lit(c).alias("channel")) for s in flags for c in CHANNEL_CHOICES])
+    empty = period_year_grid(history.sparkSession).select("period", "year", F.inline(groups), *[F.lit(0).alias(c) for c in sums])
+    return members.unionByName(empty).groupBy("segment", "period", "year", "channel").agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def dashboard_pages(history: DataFrame) -> DataFrame:
+    """Every dashboard page in one table: 640 rows with CY, PY and variance.
+
+    Segment ``all`` holds the twelve KPIs of ``kpi_scorecard``, the segments ``new``,
+    ``reactivated``, ``lost`` and ``known`` the measures of ``segment_kpis``.
+    """
+    totals = segment_totals(history)
+    sizes = {name: F.sum(F.when(F.col("segment") == name.removesuffix("_customers"), F.col("customers"))) for name in _COUNTS}
+    sums = {"total_revenue": "revenue", "tickets": "tickets", "items": "items"}
+    overall = totals.groupBy("period", "year", "channel").agg(
+        *[size.alias(name) for name, size in sizes.items()],
+        *[F.sum(F.when(F.col("segment") == "all", F.col(c))).alias(name) for name, c in sums.items()],
+    )
+    keys = ["segment", "period", "channel"]
+    cohorts = _segment_measures(totals.where(F.col("segment").isin(*COHORT_FLAGS)), [*keys, "year"])
+    return _variance(_with_ratios(overall).withColumn("segment", F.lit("all")), keys).unionByName(
+        _variance(cohorts, keys, SEGMENT_MEASURES)
+    ).select("segment", "period", "channel", "kpi", "cy", "py", "difference", "pct_change")
+
+
 def intraweek_kpis(star: Star, labels: DataFrame, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current measures from the daily fact under the last weekly snapshot's labels.
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SNAPSHOT_AS_OF
 from storepulse.operators import acquisition as acq
-from storepulse.operators import activity_days, approx, channels, cohorts, households, measures, periods, quality
+from storepulse.operators import activity_days, approx, baskets, channels, cohorts, households, measures, periods, quality
 from storepulse.operators import reports, snapshot, value
-from storepulse.plans import catalog_refresh, incremental, jobs, label_sales, multiday, sales_load
+from storepulse.plans import catalog_refresh, incremental, jobs, label_sales, multiday, restatement, sales_load
 from storepulse.sources.catalog import register_star
 from storepulse.sources.star import read_star, read_table
 from storepulse.sources.tables import new_version_name, output_root, write_version
@@ -321,19 +321,44 @@ def run_dashboard_dataset_refresh(spark: SparkSession, star_path: str) -> DataFr
     )
 
 
+def run_kpi_restatement(spark: SparkSession, star_path: str) -> DataFrame:
+    """Figures of every scheduled run as reported at the time and as final now."""
+    return restatement.kpi_restatement(read_star(spark, star_path), read_table(spark, star_path, "refresh_schedule"))
+
+
+def run_cross_sell_companions(spark: SparkSession, star_path: str) -> DataFrame:
+    """The ten products most often bought together with each product."""
+    return baskets.cross_sell_companions(read_star(spark, star_path))
+
+
+def run_dashboard_pages_refresh(spark: SparkSession, star_path: str) -> DataFrame:
+    """All dashboard pages, for all customers and per cohort; returns the stored pages."""
+    return jobs.dashboard_pages_refresh(
+        spark,
+        star_path,
+        job_target(spark, "pages_activity_history", star_path),
+        job_target(spark, "dashboard_pages", star_path),
+        DEFAULT_AS_OF,
+    )
+
+
 def run_kpi_snapshot_backfill(spark: SparkSession, star_path: str) -> DataFrame:
     """Snapshots of every as-of day in the refresh schedule, stored and read back."""
     return jobs.kpi_snapshot_backfill(spark, star_path, job_target(spark, "kpi_snapshot_history", star_path))
 
 
+def _snapshot_history(spark: SparkSession, star_path: str) -> DataFrame:
+    return jobs.stored_snapshot_history(spark, star_path, job_target(spark, "kpi_snapshot_history", star_path))
+
+
 def run_snapshot_history_trend(spark: SparkSession, star_path: str) -> DataFrame:
-    """Channel mix per as-of day, from the stored snapshot history after a backfill."""
-    return snapshot.snapshot_history_trend(run_kpi_snapshot_backfill(spark, star_path))
+    """Channel mix per as-of day, from the stored snapshot history."""
+    return snapshot.snapshot_history_trend(_snapshot_history(spark, star_path))
 
 
 def run_channel_label_history(spark: SparkSession, star_path: str) -> DataFrame:
-    """Dated channel labels per customer, from the stored snapshot history after a backfill."""
-    return snapshot.channel_label_history(run_kpi_snapshot_backfill(spark, star_path))
+    """Dated channel labels per customer, from the stored snapshot history."""
+    return snapshot.channel_label_history(_snapshot_history(spark, star_path))
 
 
 def run_kpi_snapshot_incremental(spark: SparkSession, star_path: str) -> DataFrame:
