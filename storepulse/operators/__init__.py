@@ -13,6 +13,7 @@ Each module groups one part of the weekly refresh or the dashboard:
 * ``value``: customer scores, win-backs and the worth of acquisition cohorts;
 * ``activity_days``: purchase days as bit sets, and cohort counts from them;
 * ``households``: customers who share cards or codes;
+* ``lapse``: the risk of losing active customers;
 * ``baskets``: products bought together;
 * ``approx``: sketch-based estimates for interactive use.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, DEFAULT_SNAPSHOT_AS_OF
 from storepulse.operators import acquisition as acq
-from storepulse.operators import activity_days, approx, baskets, channels, cohorts, households, measures, periods, quality
+from storepulse.operators import activity_days, approx, baskets, channels, cohorts, households, lapse, measures, periods, quality
 from storepulse.operators import reports, snapshot, value
 from storepulse.plans import catalog_refresh, incremental, jobs, label_sales, multiday, restatement, sales_load
 from storepulse.sources.catalog import register_star
@@ -326,6 +326,11 @@ def run_kpi_restatement(spark: SparkSession, star_path: str) -> DataFrame:
     return restatement.kpi_restatement(read_star(spark, star_path), read_table(spark, star_path, "refresh_schedule"))
 
 
+def run_lapse_risk(spark: SparkSession, star_path: str) -> DataFrame:
+    """Risk that active customers buy nothing for a year, now and as it was a year ago."""
+    return lapse.lapse_risk(read_star(spark, star_path), [DEFAULT_AS_OF.replace(year=DEFAULT_AS_OF.year - 1), DEFAULT_AS_OF])
+
+
 def run_cross_sell_companions(spark: SparkSession, star_path: str) -> DataFrame:
     """The ten products most often bought together with each product."""
     return baskets.cross_sell_companions(read_star(spark, star_path))
