@@ -8,6 +8,7 @@ past day can be scored as it would have been then and compared with what happene
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -24,24 +25,20 @@ from storepulse.sources.tables import materialize
 # Keeps weights finite where a feature separates the classes of a small customer base.
 PENALTY = 0.001
 NO_HISTORY_PROBABILITY = 0.5
+SCALED = ["known_days", "days", "days_year_before"]
 
 
 def _habits(as_of: date) -> Column:
     """What the purchase days of a customer up to ``as_of`` look like, and the first one after it."""
     day = F.col("date_value")
     until = day <= F.lit(as_of)
-
-    def bought(months: int, before: int = 0) -> Column:
-        return F.count_if((day > F.lit(add_months(as_of, -months))) & (day <= F.lit(add_months(as_of, -before))))
-
+    year_before = (day > F.lit(add_months(as_of, -24))) & (day <= F.lit(add_months(as_of, -12)))
     return F.struct(
         F.lit(as_of).alias("as_of"),
         F.max(F.when(until, day)).alias("latest"),
         F.min(F.when(until, day)).alias("earliest"),
         F.count_if(until).alias("days"),
-        bought(3).alias("days_quarter"),
-        bought(12).alias("days_year"),
-        bought(24, 12).alias("days_year_before"),
+        F.count_if(year_before).alias("days_year_before"),
         F.min(F.when(~until, day)).alias("next"),
     )
 
@@ -61,20 +58,28 @@ def purchase_habits(star: Star, as_ofs: list[date], cfg: KpiConfig = DEFAULT_CON
         "customer_id",
         F.date_diff("as_of", "latest").alias("recency_days"),
         F.date_diff("as_of", "earliest").alias("known_days"),
-        (F.date_diff("latest", "earliest") / F.greatest(F.col("days") - 1, F.lit(1))).alias("usual_gap"),
         "days",
-        "days_quarter",
-        "days_year",
         "days_year_before",
         F.when(year_end <= F.lit(last), F.coalesce(F.col("next") > year_end, F.lit(True))).alias("lapsed"),
     )
 
 
-def _with_features(habits: DataFrame) -> DataFrame:
-    """``features``: recency as it is, and all habits as logarithms, since they differ by factors."""
-    named = ["recency_days", "known_days", "usual_gap", "days", "days_quarter", "days_year", "days_year_before"]
-    logs = {f"log_{c}": F.log1p(c) for c in named}
-    return VectorAssembler(inputCols=["recency_days", *logs], outputCol="features").transform(habits.withColumns(logs))
+def _with_features(scaled: DataFrame) -> DataFrame:
+    columns = ["recency_days", "log_recency", *SCALED]
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(
+        scaled.withColumn("log_recency", F.log2(F.col("recency_days") + 1))
+    )
+
+
+def _bands(scaled: DataFrame) -> DataFrame:
+    """Customers with nearly equal habits as one row with their number.
+
+    There are 27 fortnights of recency and some 20 steps of each other habit, so one
+    task holds all bands of any customer base, and fitting takes no pass over customers.
+    """
+    bands = {"recency_days": F.floor(F.col("recency_days") / 14) * 14 + 6.5} | {c: F.round(F.col(c) * 2) / 2 for c in SCALED}
+    counted = scaled.withColumns(bands).groupBy(*bands, F.col("lapsed").cast("double").alias("label"))
+    return counted.agg(F.count(F.lit(1)).cast("double").alias("customers")).coalesce(1)
 
 
 def lapse_risk(star: Star, as_ofs: list[date], cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -85,18 +90,17 @@ def lapse_risk(star: Star, as_ofs: list[date], cfg: KpiConfig = DEFAULT_CONFIG)
     """
     year_before = {a: add_months(a, -12) for a in as_ofs}
     # As-of days are scored and learned from, so their habits are stored once.
-    habits = _with_features(materialize(purchase_habits(star, sorted({*as_ofs, *year_before.values()}), cfg), "lapse_habits"))
+    habits = materialize(purchase_habits(star, sorted({*as_ofs, *year_before.values()}), cfg), "lapse_habits")
+    # Counts differ between customers by factors, not by steps.
+    scaled = habits.withColumns({c: F.log2(F.col(c) + 1) for c in SCALED})
     scored = []
     for as_of in as_ofs:
-        customers = habits.where(F.col("as_of") == F.lit(as_of))
-        seen = habits.where(F.col("as_of") == F.lit(year_before[as_of])).select("features", F.col("lapsed").cast("double").alias("label"))
+        customers = scaled.where(F.col("as_of") == F.lit(as_of))
+        seen = _with_features(_bands(scaled.where(F.col("as_of") == F.lit(year_before[as_of]))))
         if seen.isEmpty():
             probability = F.lit(NO_HISTORY_PROBABILITY)
         else:
-            customers = LogisticRegression(regParam=PENALTY).fit(seen).transform(customers)
+            customers = LogisticRegression(regParam=PENALTY, weightCol="customers").fit(seen).transform(_with_features(customers))
             probability = vector_to_array("probability")[1]
         scored.append(customers.select("as_of", "customer_id", "recency_days", probability.alias("lapse_probability"), "lapsed"))
-    out = scored[0]
-    for more in scored[1:]:
-        out = out.unionByName(more)
-    return out
+    return reduce(DataFrame.unionByName, scored)
