@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import PERIODS, windows
-from storepulse.functions.labels import OFFLINE, ONLINE, channel_label
+from storepulse.functions.labels import OFFLINE, ONLINE, packed_label
 from storepulse.functions.money import cents, from_cents
 from storepulse.operators.channels import eligible_sales
-from storepulse.plans.multiday import customer_days, label_days_span, sweep_windows
+from storepulse.plans.multiday import customer_days, label_days_span, label_ranges, sweep_windows
 from storepulse.sources.star import Star
 
 
 def label_changes(star: Star, as_ofs: list, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per customer the snapshots (``idx`` in ``as_ofs``) from which new ``labels`` hold, one label per period."""
+    """Per customer the snapshots (``idx`` in ``as_ofs``) from which new ``labels`` hold, packed in the order of the periods."""
     current = [{w.period: w for w in windows(a, cfg) if (w.year, w.scope) == ("CY", "regular")} for a in as_ofs]
     bounds = {p: ([ws[p].start for ws in current], [ws[p].end for ws in current]) for p in PERIODS}
-    swept = sweep_windows(customer_days(star, *label_days_span(as_ofs, cfg), cfg), len(as_ofs), bounds, ["on", "off"])
-    labels = F.struct(*[channel_label(F.col(f"{p}__on"), F.col(f"{p}__off")).alias(p) for p in PERIODS])
+    days = customer_days(star, *label_days_span(as_ofs, cfg), cfg)
+    changes = label_ranges(sweep_windows(star, days, len(as_ofs), bounds, ["on", "off"]), list(PERIODS), len(as_ofs))
     in_snapshot = star.broadcast_from("customers", star.customers.select("customer_id"))
-    return swept.select("customer_id", "idx", labels.alias("labels")).join(in_snapshot, "customer_id", "left_semi")
+    return changes.select("customer_id", "idx", "labels").join(in_snapshot, "customer_id", "left_semi")
 
 
 def sales_by_label_in_force(star: Star, schedule: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -51,10 +51,12 @@ def sales_by_label_in_force(star: Star, schedule: DataFrame, cfg: KpiConfig = DE
         .agg(F.sum(cents(F.col("net_amount"))).alias("amount"))
     )
     events = sold.unionByName(label_changes(star, as_ofs, cfg), allowMissingColumns=True)
+    # Each sale becomes a row per period; all sums per customer are made in the task that holds the customer.
+    events = star.by_customer(events, len(PERIODS))
     # A change of labels has no sale, so it comes before the sales of its snapshot.
     in_force = "last(labels, true) OVER (PARTITION BY customer_id ORDER BY idx, sale IS NOT NULL ROWS UNBOUNDED PRECEDING)"
     labelled = events.withColumn("force", F.expr(in_force)).where("sale IS NOT NULL")
-    periods = F.inline(F.array(*[F.struct(F.lit(p).alias("period"), F.col(f"force.{p}").alias("label")) for p in PERIODS]))
+    periods = F.inline(F.array(*[F.struct(F.lit(p).alias("period"), packed_label(F.col("force"), at).alias("label")) for at, p in enumerate(PERIODS)]))
     group = ["month", "period", "label", "sale_channel"]
     return (
         labelled.select("customer_id", "amount", "sale.*", periods)

@@ -52,7 +52,7 @@ def kpi_restatement(star: Star, schedule: DataFrame, cfg: KpiConfig = DEFAULT_CO
     ]
     sold = eligible_sales(star, cfg, between=(starts[0], ends[-1]))
     days = sold.groupBy("customer_id", "date_value").agg(*sums)
-    totals = sweep_windows(days, len(as_ofs), {"year": (starts, ends)}, SUMS).select(
+    totals = sweep_windows(star, days, len(as_ofs), {"year": (starts, ends)}, SUMS).select(
         "customer_id", "idx", "until", F.struct(*[F.col(f"year__{c}").alias(c) for c in SUMS]).alias("final")
     )
 
