@@ -4,6 +4,11 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
+
+from storepulse.config import DEFAULT_CONFIG
+from storepulse.operators.acquisition import valid_new_customers
+from storepulse.plans import jobs
 from storepulse.plans.label_sales import sales_by_label_in_force
 from storepulse.plans.multiday import snapshot_label_ranges
 from storepulse.sources.star import read_star
@@ -29,3 +34,11 @@ def test_label_events_are_summed_where_they_are_formed(star):
 def test_sales_by_label_are_not_shuffled_once_per_period(spark, star):
     schedule = spark.createDataFrame([(date(2020, 8, 3),), (date(2021, 2, 1),)], "as_of date")
     assert not any("period" in line and "customer_id" in line for line in exchanges(sales_by_label_in_force(star, schedule)))
+
+
+def test_backfill_stores_a_profile_once_for_all_days(star):
+    as_ofs = [date(2021, 9, 27), date(2021, 10, 4), date(2021, 10, 11)]
+    stored = jobs._labelled_profiles(star, as_ofs, DEFAULT_CONFIG)
+    assert stored.count() == valid_new_customers(star).count()
+    covered = stored.select(F.explode("held").alias("range")).selectExpr("sum(range.until - range.idx + 1)").first()[0]
+    assert covered == len(as_ofs) * stored.count()
