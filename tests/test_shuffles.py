@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG
 from storepulse.operators.acquisition import valid_new_customers
+from storepulse.operators.channels import ALL_LABEL_COLUMNS
+from storepulse.operators.snapshot import channel_label_history
 from storepulse.plans import jobs
 from storepulse.plans.label_sales import sales_by_label_in_force
 from storepulse.plans.multiday import snapshot_label_ranges
@@ -42,3 +44,14 @@ def test_backfill_stores_a_profile_once_for_all_days(star):
     assert stored.count() == valid_new_customers(star).count()
     covered = stored.select(F.explode("held").alias("range")).selectExpr("sum(range.until - range.idx + 1)").first()[0]
     assert covered == len(as_ofs) * stored.count()
+
+
+@pytest.mark.parametrize("report", [channel_label_history])
+def test_history_reports_shuffle_packed_labels(spark, report):
+    history = spark.range(3).select(
+        F.lit(date(2021, 1, 4)).alias("as_of"),
+        F.col("id").alias("customer_id"),
+        *[F.when(F.col("id") > 0, "Omni").alias(c) for c in ALL_LABEL_COLUMNS],
+    )
+    plan = report(history)._jdf.queryExecution().executedPlan().toString()
+    assert "first(channel_l12m" not in plan and not any("channel#" in line and "customer_id" in line for line in exchanges(report(history)))
