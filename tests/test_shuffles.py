@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storepulse.config import DEFAULT_CONFIG
 from storepulse.operators.acquisition import valid_new_customers
 from storepulse.operators.channels import ALL_LABEL_COLUMNS
-from storepulse.operators.snapshot import channel_label_history
+from storepulse.operators.snapshot import channel_label_history, snapshot_history_trend
 from storepulse.plans import jobs
 from storepulse.plans.label_sales import sales_by_label_in_force
 from storepulse.plans.multiday import snapshot_label_ranges
@@ -46,7 +46,7 @@ def test_backfill_stores_a_profile_once_for_all_days(star):
     assert covered == len(as_ofs) * stored.count()
 
 
-@pytest.mark.parametrize("report", [channel_label_history])
+@pytest.mark.parametrize("report", [snapshot_history_trend, channel_label_history])
 def test_history_reports_shuffle_packed_labels(spark, report):
     history = spark.range(3).select(
         F.lit(date(2021, 1, 4)).alias("as_of"),
