@@ -10,6 +10,8 @@ from storepulse.operators.channels import eligible_sales
 from storepulse.sources.star import Star
 from storepulse.sources.tables import materialize
 
+PAIRS_PER_TASK = 1_000_000
+
 
 def cross_sell_companions(star: Star, cfg: KpiConfig = DEFAULT_CONFIG, top: int = 10) -> DataFrame:
     """The ``top`` products most often on a ticket with each product.
@@ -17,7 +19,8 @@ def cross_sell_companions(star: Star, cfg: KpiConfig = DEFAULT_CONFIG, top: int
     ``confidence`` is the share of the product's tickets that hold the companion,
     ``lift`` how many times that exceeds the companion's share of all tickets. Ties go
     to the smaller companion id. A ticket is a set of products, however many lines it
-    has, so a pair is formed once per ticket and summed before it is shuffled.
+    has, so a pair is formed once per ticket. The number of pairs sets the number of
+    tasks that form and sum them, so a task's share does not grow with the sales.
     """
     baskets = materialize(
         eligible_sales(star, cfg)
@@ -25,13 +28,15 @@ def cross_sell_companions(star: Star, cfg: KpiConfig = DEFAULT_CONFIG, top: int
         .agg(F.sort_array(F.collect_set("product_id")).alias("products")),
         "baskets",
     )
-    all_tickets = baskets.count()
+    size = F.size("products").cast("long")
+    all_tickets, all_pairs = baskets.agg(F.count("*"), F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0)).cast("long")).first()
     tickets = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("tickets"))
     others = F.slice("products", F.col("pos") + 2, F.size("products"))
     pairs = (
         baskets.where(F.size("products") > 1)
         .select("products", F.posexplode("products").alias("pos", "first"))
         .select("first", F.explode(others).alias("second"))
+        .repartition(1 + all_pairs // PAIRS_PER_TASK, "first", "second")
         .groupBy("first", "second")
         .agg(F.count("*").alias("tickets_together"))
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG
+from storepulse.operators import baskets
 from storepulse.operators.acquisition import valid_new_customers
 from storepulse.operators.channels import ALL_LABEL_COLUMNS
 from storepulse.operators.snapshot import channel_label_history, snapshot_history_trend
@@ -55,3 +56,11 @@ def test_history_reports_shuffle_packed_labels(spark, report):
     )
     plan = report(history)._jdf.queryExecution().executedPlan().toString()
     assert "first(channel_l12m" not in plan and not any("channel#" in line and "customer_id" in line for line in exchanges(report(history)))
+
+
+def test_pairs_are_dealt_by_their_number(star, monkeypatch):
+    whole = {tuple(r) for r in baskets.cross_sell_companions(star).collect()}
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 100)
+    dealt = baskets.cross_sell_companions(star)
+    assert any("REPARTITION_BY_NUM" in line for line in exchanges(dealt))
+    assert {tuple(r) for r in dealt.collect()} == whole
