@@ -17,7 +17,7 @@ broadcasts them once their real size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG, KpiConfig
@@ -139,19 +139,26 @@ def first_season_candidates(
     main-source customer are kept, for profiles kept up to date before the
     customer qualifies.
     """
-    seasons = customer_seasons(star, cfg)
-    if qualified_only:
-        seasons = seasons.join(qualifying_new_customers(star, cfg), "customer_id", "left_semi")
     main_stores = star.stores.where(F.col("data_source") == F.lit(cfg.main_source)).select("store_id")
     products = star.products.select("product_id", "department_code", "category_age_desc")
-    lines = (
-        star.sales.where(F.col("customer_id") > 0)
-        .join(star.broadcast_from("dates", _season_days(star, cfg)), "transaction_date_key")
-        .join(star.broadcast_from("stores", main_stores), "store_id", "left_semi")
+    lines = star.sales.where(F.col("customer_id") > 0).join(
+        star.broadcast_from("dates", _season_days(star, cfg)), "transaction_date_key"
     )
-    # The qualifying customers are a part of the customer dimension, so they
-    # inherit its size bound.
-    lines = _season_match(lines, star.broadcast_from("customers", seasons))
+    if not qualified_only:
+        lines = lines.join(star.broadcast_from("stores", main_stores), "store_id", "left_semi")
+    lines = _season_match(lines, star.broadcast_from("customers", customer_seasons(star, cfg)))
+    if qualified_only:
+        # Few lines are left here. Tickets are summed over all their stores and
+        # products, so qualification comes before the choice of those.
+        ticket = F.sum("net_amount").over(Window.partitionBy("customer_id", "transaction_id", "season_id"))
+        best = F.max("_ticket").over(Window.partitionBy("customer_id"))
+        lines = (
+            lines.repartition("customer_id")
+            .withColumn("_ticket", ticket)
+            .withColumn("_best", best)
+            .where(F.col("_best") >= F.lit(cfg.min_first_ticket))
+            .join(star.broadcast_from("stores", main_stores), "store_id", "left_semi")
+        )
     lines = lines.join(star.broadcast_from("products", products), "product_id")
     return lines.select(
         *FACT_COLUMNS,

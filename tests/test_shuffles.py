@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT_CONFIG
 from storepulse.operators import baskets
-from storepulse.operators.acquisition import valid_new_customers
+from storepulse.operators.acquisition import first_season_sales, valid_new_customers
 from storepulse.operators.channels import ALL_LABEL_COLUMNS
 from storepulse.operators.snapshot import channel_label_history, snapshot_history_trend
 from storepulse.plans import jobs
@@ -58,6 +58,11 @@ def test_history_reports_shuffle_packed_labels(spark, report):
     assert "first(channel_l12m" not in plan and not any("channel#" in line and "customer_id" in line for line in exchanges(report(history)))
 
 
+def test_first_season_lines_are_read_once(star):
+    plan = first_season_sales(star)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("fact_sales.parquet") == 1
+
+
 def test_pairs_are_dealt_by_their_number(star, monkeypatch):
     whole = {tuple(r) for r in baskets.cross_sell_companions(star).collect()}
     monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 100)
