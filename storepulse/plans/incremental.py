@@ -11,14 +11,16 @@ job keeps it as state and adds each batch to it:
 * ``labels``: online and offline cents per customer and reporting window
   of the fixed as-of day.
 
-A batch reads only its own lines. Its contributions are aggregated, added
-into the three states (a union and a ``groupBy`` on the keys), and the
-snapshot rows of the customers with lines in the batch are rebuilt from the
-states and merged into the stored snapshot (their rows replaced, all others
-kept). The first batch also inserts every dimension customer.
-
-Each batch writes new versions of the states and of the snapshot, then a
-progress row naming them together with the batch number and the greatest
+A run copies the new lines once, by batch, so a batch reads only its own lines.
+Its contributions are aggregated and stored as one more part of the three
+states; earlier parts stay as they are. The snapshot rows of the customers with
+lines in the batch are rebuilt from their rows in all parts and merged into the
+stored snapshot (their rows replaced, all others kept). The first batch also
+inserts every dimension customer. Once a state has ``MOST_PARTS`` parts, the
+next batch sums them into one.
+
+Each batch writes new parts of the states and a new version of the snapshot,
+then a progress row naming them together with the batch number and the greatest
 ``loaded_at`` processed. Only versions named by the last progress row are
 read, so a stop anywhere leaves a consistent state, a restart resumes after
 the last committed batch, and a replayed batch recomputes the same rows.
@@ -38,12 +40,14 @@ from storepulse.operators.acquisition import first_season_candidates, first_seas
 from storepulse.operators.channels import ALL_LABEL_COLUMNS, LABEL_GROUPS, channel_sums, labels_from_sums
 from storepulse.operators.snapshot import PROFILE_COLUMNS, SNAPSHOT_COLUMNS
 from storepulse.sources.star import Star, read_star
-from storepulse.sources.tables import committed_versions, read_version, write_version
+from storepulse.sources.tables import committed_versions, materialize, read_version, write_version
 
 TICKET_KEYS = ["customer_id", "transaction_id"]
 PROFILE_KEYS = ["customer_id", "customer_code", "first_purchase_date_key", "first_season_id"]
 STATES = ["tickets", "profile", "labels", "screen", "snapshot"]
 PROFILE_SUMS = ["revenue", "online", "offline", "baby", "kids", "womens", "mens"]
+#: Parts of a state that are read together before a batch sums them into one.
+MOST_PARTS = 16
 
 
 def ticket_contributions(star: Star, cfg: KpiConfig) -> DataFrame:
@@ -97,23 +101,33 @@ def label_contributions(star: Star, as_of: date, cfg: KpiConfig) -> DataFrame:
     return sums.select("customer_id", *[c for c in sums.columns if c.startswith(("on__", "off__"))])
 
 
-def _add(previous: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str], mins=(), maxs=()) -> DataFrame:
-    merged = delta if previous is None else previous.unionByName(delta)
-    return merged.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in sums],
-        *[F.min(c).alias(c) for c in mins],
-        *[F.max(c).alias(c) for c in maxs],
-    )
+def summed(parts: DataFrame, state: str) -> DataFrame:
+    """The rows of a state's parts added up: one row per key of the state."""
+    keys = {"tickets": TICKET_KEYS, "profile": PROFILE_KEYS, "labels": ["customer_id"]}[state]
+    ends = {"first_key": F.min, "last_key": F.max}
+    return parts.groupBy(*keys).agg(*[ends.get(c, F.sum)(c).alias(c) for c in parts.columns if c not in keys])
+
+
+def read_parts(spark: SparkSession, paths: str) -> DataFrame:
+    """All stored parts of a state; ``paths`` has one on each line."""
+    parts = paths.split("\n")
+    return spark.read.option("basePath", parts[0].rsplit("/", 1)[0]).parquet(*parts)
+
+
+def add_part(spark: SparkSession, delta: DataFrame, paths: str | None, target: str, state: str) -> str:
+    """Store a batch's contributions to a state; returns the paths of all its parts."""
+    if paths and paths.count("\n") + 1 >= MOST_PARTS:
+        delta, paths = summed(read_parts(spark, paths).unionByName(delta), state), None
+    part = write_version(delta, f"{target}/{state}")
+    return f"{paths}\n{part}" if paths else part
 
 
 def snapshot_rows(
     customers: DataFrame, tickets: DataFrame, profile: DataFrame, labels: DataFrame, run_ts: datetime, cfg: KpiConfig
 ) -> DataFrame:
-    """Snapshot rows of ``customers`` (dimension rows) from the three states."""
-    ids = customers.select("customer_id")
+    """Snapshot rows of ``customers`` (dimension rows) from their rows in the three states."""
     qualified = (
-        tickets.join(ids, "customer_id", "left_semi")
-        .groupBy("customer_id")
+        tickets.groupBy("customer_id")
         .agg(F.max("net").alias("best"))
         .where(F.col("best") >= F.lit(int(cfg.min_first_ticket * 100)))
         .select("customer_id")
@@ -144,7 +158,7 @@ def snapshot_rows(
         "baby_revenue",
         F.lit(1).alias("_valid"),
     )
-    label_rows = labels_from_sums(labels.join(ids, "customer_id", "left_semi"))
+    label_rows = labels_from_sums(labels)
     rows = customers.select("customer_id", "first_purchase_date").join(activity, "customer_id", "left")
     rows = rows.withColumn("is_valid_new_customer", F.coalesce(F.col("_valid"), F.lit(0)))
     return rows.join(label_rows, "customer_id", "left").select(
@@ -168,6 +182,15 @@ def loaded_at_batches(sales: DataFrame, months: int = 12) -> list[datetime]:
             return bounds
 
 
+def lines_by_batch(sales: DataFrame, bounds: list[datetime]) -> tuple[DataFrame, dict[int, str]]:
+    """The lines below the last bound, stored by ``batch``, and the greatest ``loaded_at`` of each batch with lines."""
+    uppers = [F.lit(upper.isoformat(sep=" ")).cast("timestamp_ntz") for upper in bounds]
+    number = sum((F.col("loaded_at") >= upper).cast("int") for upper in uppers)
+    lines = materialize(sales.where(F.col("loaded_at") < uppers[-1]).withColumn("batch", number), "new-lines", ["batch"])
+    marks = lines.groupBy("batch").agg(F.max("loaded_at").cast("string").alias("mark")).collect()
+    return lines, {row["batch"]: row["mark"] for row in marks}
+
+
 def progress(spark: SparkSession, target: str) -> dict | None:
     """The last committed progress row of an incremental target, or None."""
     versions = committed_versions(spark, f"{target}/_progress")
@@ -198,57 +221,51 @@ def kpi_snapshot_incremental(
     target = target.rstrip("/")
     star = read_star(spark, star_path)
     state = progress(spark, target) or {"batch": 0, "max_loaded_at": None}
-    read = {k: (read_version(spark, state[k]) if state.get(k) else None) for k in STATES}
+    snapshot = read_version(spark, state["snapshot"]) if state.get("snapshot") else None
     sales = star.sales
     if state["max_loaded_at"]:
         sales = sales.where(F.col("loaded_at") > F.lit(state["max_loaded_at"]).cast("timestamp_ntz"))
-    bounds = loaded_at_batches(sales, batch_months)
-    for upper in bounds[:max_batches] or [datetime.max.replace(microsecond=0)]:
-        # Lines of earlier batches lie below the mark, which moves with each.
-        batch = sales.where(F.col("loaded_at") < F.lit(upper.isoformat(sep=" ")).cast("timestamp_ntz"))
-        if state["max_loaded_at"]:
-            batch = batch.where(F.col("loaded_at") > F.lit(state["max_loaded_at"]).cast("timestamp_ntz"))
-        mark = batch.agg(F.max("loaded_at").cast("string")).first()[0]
-        if mark is None and bounds:
-            continue
-        screen = shared_card_codes(star)
+    bounds = loaded_at_batches(sales, batch_months)[:max_batches]
+    lines, marks = lines_by_batch(sales, bounds) if bounds else (sales.withColumn("batch", F.lit(0)), {0: None})
+    screen = None
+    for number, mark in sorted(marks.items()):
+        batch = lines.where(F.col("batch") == number).drop("batch")
         changed = batch.where(F.col("customer_id") > 0).select("customer_id")
         profiled = batch
-        if read["snapshot"] is None:
+        if snapshot is None:
             changed = changed.unionByName(star.customers.select("customer_id"))
-        else:
-            added = star.customers.join(read["snapshot"], "customer_id", "left_anti").select("customer_id")
-            turned = screen.exceptAll(read["screen"]).union(read["screen"].exceptAll(screen))
-            turned = read["profile"].join(turned, "customer_code", "left_semi").select("customer_id")
+        elif screen is None:
+            # Customers and cards stay the same during a run, so its first batch takes all their changes.
+            codes, before = shared_card_codes(star), read_version(spark, state["screen"])
+            added = star.customers.join(snapshot, "customer_id", "left_anti").select("customer_id")
+            turned = codes.exceptAll(before).union(before.exceptAll(codes))
+            turned = read_parts(spark, state["profile"]).join(turned, "customer_code", "left_semi").select("customer_id")
             changed = changed.unionByName(added).unionByName(turned)
             if not added.isEmpty():
                 # Their earlier lines had no first purchase to be compared with until now.
                 below = F.col("loaded_at") <= F.lit(state["max_loaded_at"]).cast("timestamp_ntz")
                 earlier = star.sales.where(below).join(added, "customer_id", "left_semi")
                 profiled = batch.unionByName(earlier)
-        changed = changed.distinct()
+        changed = materialize(changed.distinct(), "changed-customers")
         if mark is None and changed.isEmpty():
             break
+        screen = screen or write_version(shared_card_codes(star), f"{target}/screen")
         part = star.with_sales(profiled)
-        label_delta = label_contributions(star.with_sales(batch), as_of, cfg)
-        label_sums = [c for c in label_delta.columns if c != "customer_id"]
-        tickets = _add(read["tickets"], ticket_contributions(part, cfg), TICKET_KEYS, ["net"])
-        profile = _add(
-            read["profile"], profile_contributions(part, cfg), PROFILE_KEYS, PROFILE_SUMS, ["first_key"], ["last_key"]
-        )
-        paths = {
-            "tickets": write_version(tickets, f"{target}/tickets"),
-            "profile": write_version(profile, f"{target}/profile"),
-            "labels": write_version(_add(read["labels"], label_delta, ["customer_id"], label_sums), f"{target}/labels"),
-            "screen": write_version(screen, f"{target}/screen"),
+        deltas = {
+            "tickets": ticket_contributions(part, cfg),
+            "profile": profile_contributions(part, cfg),
+            "labels": label_contributions(star.with_sales(batch), as_of, cfg),
         }
-        states = {k: read_version(spark, v) for k, v in paths.items()}
+        paths = {k: add_part(spark, delta, state.get(k), target, k) for k, delta in deltas.items()}
+        tickets, profile, labels = (
+            summed(read_parts(spark, paths[k]).join(changed, "customer_id", "left_semi"), k) for k in deltas
+        )
         customers = star.customers.join(changed, "customer_id", "left_semi")
-        counted = states["profile"].join(states["screen"], "customer_code", "left_anti")
-        fresh = snapshot_rows(customers, states["tickets"], counted, states["labels"], run_ts, cfg)
-        if read["snapshot"] is not None:
-            fresh = read["snapshot"].join(changed, "customer_id", "left_anti").unionByName(fresh)
-        paths["snapshot"] = write_version(fresh.select(*SNAPSHOT_COLUMNS), f"{target}/snapshot")
+        counted = profile.join(read_version(spark, screen), "customer_code", "left_anti")
+        fresh = snapshot_rows(customers, tickets, counted, labels, run_ts, cfg)
+        if snapshot is not None:
+            fresh = snapshot.join(changed, "customer_id", "left_anti").unionByName(fresh)
+        paths |= {"screen": screen, "snapshot": write_version(fresh.select(*SNAPSHOT_COLUMNS), f"{target}/snapshot")}
         state = {"batch": state["batch"] + 1, "max_loaded_at": mark or state["max_loaded_at"], **paths}
         columns = ["batch", "max_loaded_at", *STATES]
         write_version(
@@ -257,7 +274,7 @@ def kpi_snapshot_incremental(
             ),
             f"{target}/_progress",
         )
-        read = {k: read_version(spark, v) for k, v in paths.items()}
-    if read["snapshot"] is None:
+        snapshot = read_version(spark, paths["snapshot"])
+    if snapshot is None:
         raise FileNotFoundError(f"no snapshot under {target}")
-    return read["snapshot"]
+    return snapshot

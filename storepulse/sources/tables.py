@@ -114,7 +114,7 @@ def read_latest(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return read_version(spark, path, schema)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Cut the lineage of ``df`` so later jobs reuse it instead of recomputing.
 
     Written as Parquet, which is far smaller than the rows in memory, in the
@@ -122,5 +122,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     root. Both live on shared storage and survive the loss of an executor.
     """
     spark = df.sparkSession
-    path = write_version(df, f"{checkpoint_root(spark) or output_root(spark)}/_work/{name}")
+    path = write_version(df, f"{checkpoint_root(spark) or output_root(spark)}/_work/{name}", partition_by)
     return read_version(spark, path, df.schema)

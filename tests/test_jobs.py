@@ -122,6 +122,31 @@ def test_incremental_snapshot_takes_late_lines_new_customers_and_shared_cards(sp
     assert committed_versions(spark, f"{target}/snapshot") == versions
 
 
+def test_incremental_snapshot_adds_late_lines_without_rewriting_its_states(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_PARTS", 2)
+    target, mark = os.path.join(scratch_dir, "parts"), "timestamp_ntz'2021-12-20 00:00:00'"
+    early = {"fact_sales": lambda df: df.where(f"loaded_at < {mark}")}
+    before = _star_with(spark, os.path.join(scratch_dir, "before"), early)
+    incremental.kpi_snapshot_incremental(spark, before, target, DEFAULT_AS_OF, DEFAULT_RUN_TS, batch_months=120)
+    first = spark.read.parquet(incremental.progress(spark, target)["tickets"]).count()
+    late = read_table(spark, small_star_path(), "fact_sales").where(f"loaded_at >= {mark}")
+    got = incremental.kpi_snapshot_incremental(spark, small_star_path(), target, DEFAULT_AS_OF, DEFAULT_RUN_TS, batch_months=120)
+    parts = incremental.progress(spark, target)["tickets"].split("\n")
+    assert len(parts) == 2 and spark.read.parquet(parts[0]).count() == first
+    assert spark.read.parquet(parts[1]).count() <= late.select("transaction_id").distinct().count() < first
+    want = customers_kpi(read_star(spark, small_star_path()), DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+    later = _star_with(
+        spark,
+        os.path.join(scratch_dir, "later"),
+        {"fact_sales": lambda df: df.union(df.limit(50).withColumn("loaded_at", F.expr("timestamp_ntz'2023-05-01 00:00:00'")))},
+    )
+    got = incremental.kpi_snapshot_incremental(spark, later, target, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    assert "\n" not in incremental.progress(spark, target)["tickets"]
+    want = customers_kpi(read_star(spark, later), DEFAULT_AS_OF, DEFAULT_RUN_TS)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
 def test_incremental_snapshot_equals_full_snapshot_after_restart(spark, scratch_dir):
     star_path = small_star_path()
     target = os.path.join(scratch_dir, "incremental")
