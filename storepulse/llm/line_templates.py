@@ -251,6 +251,9 @@ def drop_recurring_lines(
     def shortened(texts: pd.Series, places: pd.Series) -> pd.Series:
         return pd.Series(map(without_lines, texts, places), dtype=object)
 
+    # Spark would else shorten each text once for the filter and again for every column that reads it.
+    shortened = shortened.asNondeterministic()
+
     found = recurring_lines(docs.select("doc_id", "text"), least_words, similarity, least_share)
     rows = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("doc"), "left")
     touched = F.col("lines").isNotNull()

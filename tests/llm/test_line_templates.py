@@ -62,3 +62,11 @@ def test_documents_that_share_many_lines(spark):
     text = "\n".join(f"line {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}q of a long shared list" for i in range(17_000))
     docs = spark.createDataFrame([(1, text), (2, f"own\n{text}")], "doc_id long, text string")
     assert {r.doc_id: len(r.text.split("\n")) for r in line_templates.drop_recurring_lines(docs).collect()}[2] == 1
+
+
+def test_each_text_is_shortened_once(spark, capsys):
+    # A made-up page footer.
+    texts = [(i, f"{i} words of its own\nall pages end with this line") for i in range(3)]
+    left = line_templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    left.selectExpr("doc_id", "text", "char_length(text) AS n_chars").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
