@@ -316,7 +316,13 @@ def intraweek_kpis(star: Star, labels: DataFrame, as_of: date, cfg: KpiConfig =
     """
     pairs = period_years(as_of, cfg)
     lo, hi = min(p.regular_start for p in pairs), max(p.end for p in pairs)
-    activity = period_activity(eligible_sales(star, cfg, between=(lo, hi)), pairs).where(F.col("is_active"))
+    return intraweek_kpis_of(eligible_sales(star, cfg, between=(lo, hi)), labels, as_of, cfg)
+
+
+def intraweek_kpis_of(lines: DataFrame, labels: DataFrame, as_of: date, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``intraweek_kpis`` of given eligible lines, or of their sums per ticket."""
+    pairs = period_years(as_of, cfg)
+    activity = period_activity(lines, pairs).where(F.col("is_active"))
     label_cols = {p: ("py_" if p.year == "PY" else "") + f"channel_{p.period.lower()}" for p in pairs}
     snap = labels.select("customer_id", *label_cols.values()).dropDuplicates(["customer_id"])
     label = F.coalesce(

@@ -39,15 +39,15 @@ def daily_revenue_by_channel(lines: DataFrame) -> DataFrame:
     Lines are first reduced per (day, customer, ticket), so the day totals
     are sums over tickets and one busy day is spread over many tasks.
     """
-    amount = F.col("net_amount")
+    amount = cents(F.col("net_amount"))
     per_ticket = lines.groupBy("date_value", "customer_id", "transaction_id").agg(
         F.sum(F.when(F.col("is_online"), amount).otherwise(0)).alias("online"),
         F.sum(F.when(~F.col("is_online"), amount).otherwise(0)).alias("offline"),
         F.sum("quantity").alias("items"),
     )
     return per_ticket.groupBy("date_value").agg(
-        F.sum("online").cast(MONEY).alias("online_revenue"),
-        F.sum("offline").cast(MONEY).alias("offline_revenue"),
+        from_cents(F.sum("online")).alias("online_revenue"),
+        from_cents(F.sum("offline")).alias("offline_revenue"),
         F.count(F.lit(1)).alias("tickets"),
         F.sum("items").cast("bigint").alias("items"),
         F.count_distinct("customer_id").alias("customers"),

@@ -3,14 +3,12 @@
 The landing folder receives fact_sales files in arrival (``loaded_at``)
 order, repeated and months-late lines included. The calendar, stores and
 snapshot labels are static. No lateness cut-off is applied: every line
-counts, so the deduplication state that makes distinct counts exact grows
-with the number of distinct tickets (Spark's state store spreads it over
-the cluster by key).
-
-Distinct counts use ``dropDuplicates``: the first occurrence of a ticket or
-a customer in a group contributes 1, later copies nothing. Additive values
-flow straight through. Both feed a ``foreachBatch`` sink that adds the
-batch into a small keyed table (see ``sinks``).
+counts.
+
+Distinct tickets and buyers are exact. Each micro-batch adds its lines, summed
+per ticket, to a stored table (see ``sinks``), and they are counted from there
+once all landed files are read. So a stream keeps no ticket in memory between
+batches, and no batch reads or rewrites what earlier ones stored.
 """
 
 from __future__ import annotations
@@ -24,13 +22,17 @@ from storepulse.config import DEFAULT_CONFIG, KpiConfig
 from storepulse.functions.calendar import period_years, windows
 from storepulse.functions.labels import channel_label
 from storepulse.operators.channels import CY_REGULAR, eligible_sales, label_columns
-from storepulse.operators.cohorts import per_period_year
-from storepulse.operators.measures import CHANNEL_CHOICES, long_by_channel
+from storepulse.operators.measures import intraweek_kpis_of
+from storepulse.operators.reports import daily_revenue_by_channel
 from storepulse.sources.star import FACT_SALES, read_star
-from storepulse.sources.tables import materialize
-from storepulse.streaming.sinks import add_into, latest_batch_table, upsert_into
+from storepulse.sources.tables import read_version, write_version
+from storepulse.streaming.sinks import all_batches, append_sums, latest_batch_table, refresh_groups, upsert_into
 
-MONEY = "decimal(28,2)"
+#: What a stored ticket row is summed by. A ticket can have several rows, as its lines may come in several batches.
+TICKET = ["date_value", "customer_id", "transaction_id", "is_online"]
+TICKET_SCHEMA = (
+    "date_value date, customer_id bigint, transaction_id bigint, is_online boolean, net_amount decimal(28,2), quantity bigint"
+)
 
 
 def fact_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def fact_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 def _run(query_builder, checkpoint: str, spark: SparkSession, state_partitions: int | None) -> None:
     """Process everything landed so far, then stop.
 
-    ``state_partitions`` sets the number of state partitions of a new
+    ``state_partitions`` sets the number of shuffle partitions of a new
     query (Spark keeps it in the checkpoint for later runs); by default the
     session's shuffle partition count applies.
     """
@@ -61,6 +63,17 @@ def _run(query_builder, checkpoint: str, spark: SparkSession, state_partitions:
         raise query.exception()
 
 
+def _store_tickets(lines: DataFrame, target: str, spark: SparkSession, state_partitions: int | None) -> None:
+    """Add the landed lines, summed per ticket, to ``<target>/tickets``.
+
+    The result has the columns of eligible lines that revenue, tickets, items and
+    buyers are taken from, so it can stand for the lines.
+    """
+    sink = append_sums(f"{target}/tickets", TICKET, ["net_amount", "quantity"])
+    query = lines.select(*TICKET, "net_amount", "quantity").writeStream.foreachBatch(sink)
+    _run(query, f"{target}/tickets_checkpoint", spark, state_partitions)
+
+
 def daily_revenue_stream(
     spark: SparkSession,
     star_path: str,
@@ -78,39 +91,17 @@ def daily_revenue_stream(
     target = target.rstrip("/")
     star = read_star(spark, star_path)
     lines = eligible_sales(star.with_sales(fact_stream(spark, landing, max_files_per_trigger)), cfg)
-    amount = F.col("net_amount")
-    zero = F.lit(0).cast("bigint")
-    values = lines.select(
-        "date_value",
-        F.when(F.col("is_online"), amount).otherwise(0).cast(MONEY).alias("online_revenue"),
-        F.when(~F.col("is_online"), amount).otherwise(0).cast(MONEY).alias("offline_revenue"),
-        F.col("quantity").cast("bigint").alias("items"),
-        zero.alias("tickets"),
-        zero.alias("customers"),
-    )
-    money0 = F.lit(0).cast(MONEY)
-    tickets = lines.select("date_value", "customer_id", "transaction_id").dropDuplicates().select(
-        "date_value", money0.alias("online_revenue"), money0.alias("offline_revenue"), zero.alias("items"),
-        F.lit(1).cast("bigint").alias("tickets"), zero.alias("customers"),
-    )
-    buyers = lines.select("date_value", "customer_id").dropDuplicates().select(
-        "date_value", money0.alias("online_revenue"), money0.alias("offline_revenue"), zero.alias("items"),
-        zero.alias("tickets"), F.lit(1).cast("bigint").alias("customers"),
-    )
-    fields = ["online_revenue", "offline_revenue", "tickets", "items", "customers"]
-    sink = add_into(f"{target}/daily", ["date_value"], fields)
-    _run(values.unionByName(tickets).unionByName(buyers).writeStream.foreachBatch(sink), f"{target}/_checkpoint", spark, state_partitions)
-    table = latest_batch_table(spark, f"{target}/daily")
+    _store_tickets(lines, target, spark, state_partitions)
+    refresh_groups(spark, f"{target}/tickets", f"{target}/days", "date_value", _per_day)
+    table = latest_batch_table(spark, f"{target}/days")
     if table is None:
         raise FileNotFoundError(f"no daily table under {target}")
-    return table.select(
-        "date_value",
-        F.col("online_revenue").cast(MONEY),
-        F.col("offline_revenue").cast(MONEY),
-        F.col("tickets").cast("bigint"),
-        F.col("items").cast("bigint"),
-        F.col("customers").cast("bigint"),
-    )
+    return table
+
+
+def _per_day(tickets: DataFrame) -> DataFrame:
+    # All rows of a customer's day meet in one task, so its tickets and the customer are counted there.
+    return daily_revenue_by_channel(tickets.repartition("date_value", "customer_id"))
 
 
 def channel_labels_stream(
@@ -178,64 +169,9 @@ def intraweek_kpi_stream(
     pairs = period_years(as_of, cfg)
     lo, hi = min(p.regular_start for p in pairs), max(p.end for p in pairs)
     lines = eligible_sales(star.with_sales(fact_stream(spark, landing, max_files_per_trigger)), cfg, between=(lo, hi))
-    pair_array = F.array(
-        *[
-            F.struct(
-                F.lit(p.period).alias("period"),
-                F.lit(p.year).alias("year"),
-                F.lit(p.regular_start).alias("start_date"),
-                F.lit(p.end).alias("end_date"),
-            )
-            for p in pairs
-        ]
-    )
-    hits = F.filter(pair_array, lambda w: F.col("date_value").between(w["start_date"], w["end_date"]))
-    exploded = lines.select("customer_id", "transaction_id", "net_amount", "quantity", F.inline(hits)).drop(
-        "start_date", "end_date"
-    )
-    zero = F.lit(0).cast("bigint")
-    money0 = F.lit(0).cast(MONEY)
-    keys = ["period", "year", "customer_id"]
-    values = exploded.select(
-        *keys, F.col("net_amount").cast(MONEY).alias("revenue"), F.col("quantity").cast("bigint").alias("items"),
-        zero.alias("tickets"), zero.alias("active_customers"),
-    )
-    tickets = exploded.select(*keys, "transaction_id").dropDuplicates().select(
-        *keys, money0.alias("revenue"), zero.alias("items"), F.lit(1).cast("bigint").alias("tickets"),
-        zero.alias("active_customers"),
-    )
-    buyers = exploded.select(*keys).dropDuplicates().select(
-        *keys, money0.alias("revenue"), zero.alias("items"), zero.alias("tickets"),
-        F.lit(1).cast("bigint").alias("active_customers"),
-    )
-    label_cols = sorted({("py_" if p.year == "PY" else "") + f"channel_{p.period.lower()}" for p in pairs})
-    snap = materialize(labels.select("customer_id", *label_cols).dropDuplicates(["customer_id"]), "intraweek_labels")
-    label = F.lit(None).cast("string")
-    for p in pairs:
-        col = ("py_" if p.year == "PY" else "") + f"channel_{p.period.lower()}"
-        label = F.when((F.col("period") == p.period) & (F.col("year") == p.year), F.col(col)).otherwise(label)
-    fields = ["active_customers", "revenue", "tickets", "items"]
-    adder = add_into(f"{target}/measures", ["period", "year", "label"], fields)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.join(snap, "customer_id", "left").select("period", "year", label.alias("label"), *fields)
-        adder(labelled, batch_id)
-
-    _run(values.unionByName(tickets).unionByName(buyers).writeStream.foreachBatch(sink), f"{target}/_checkpoint", spark, state_partitions)
-    table = latest_batch_table(spark, f"{target}/measures")
-    if table is None:
-        table = spark.createDataFrame([], "period string, year string, label string, active_customers bigint, revenue decimal(28,2), tickets bigint, items bigint")
-    aggs = []
-    for c in CHANNEL_CHOICES:
-        cond = F.lit(True) if c == "All" else F.coalesce(F.col("label") == c, F.lit(False))
-        aggs += [F.sum(F.when(cond, F.col(f)).otherwise(0)).alias(f"{c}__{f}") for f in fields]
-    wide = per_period_year(table, aggs, {f"{c}__{f}": 0 for c in CHANNEL_CHOICES for f in fields})
-    return long_by_channel(wide, CHANNEL_CHOICES, fields).select(
-        "period",
-        "year",
-        "channel",
-        F.col("active_customers").cast("bigint"),
-        F.col("revenue").cast(MONEY),
-        F.col("tickets").cast("bigint"),
-        F.col("items").cast("bigint"),
-    )
+    _store_tickets(lines, target, spark, state_partitions)
+    tickets = all_batches(spark, f"{target}/tickets")
+    if tickets is None:
+        tickets = spark.createDataFrame([], TICKET_SCHEMA)
+    kpis = intraweek_kpis_of(tickets, labels, as_of, cfg)
+    return read_version(spark, write_version(kpis, f"{target}/kpis"))

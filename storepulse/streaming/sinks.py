@@ -21,6 +21,10 @@ def _batch_prefix(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
+def _batch_id(version: str) -> int:
+    return int(version.rstrip("/").rsplit("/", 1)[1][1:].split("-")[0])
+
+
 def batch_versions(spark: SparkSession, target: str) -> list[str]:
     return committed_versions(spark, target, BATCH_PATTERN)
 
@@ -39,23 +43,50 @@ def _already_applied(spark: SparkSession, target: str, batch_id: int) -> tuple[b
     return False, (earlier[-1] if earlier else None)
 
 
-def add_into(target: str, keys: list[str], values: list[str]):
-    """foreachBatch function adding the batch's values into a keyed table."""
+def append_sums(target: str, keys: list[str], values: list[str]):
+    """foreachBatch function storing the batch's values, summed per key, beside those of earlier batches."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        applied, previous = _already_applied(spark, target, batch_id)
+        applied, _ = _already_applied(batch.sparkSession, target, batch_id)
         if applied:
             return
-        delta = batch.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-        if previous is not None:
-            delta = read_version(spark, previous).select(*keys, *values).unionByName(delta)
-        merged = delta.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-        write_version(merged, target, version=new_version_name(_batch_prefix(batch_id) + "-"))
+        sums = batch.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+        write_version(sums, target, version=new_version_name(_batch_prefix(batch_id) + "-"))
 
     return apply
 
 
+def all_batches(spark: SparkSession, target: str) -> DataFrame | None:
+    """The rows of every batch stored by ``append_sums``; a key has a row for each batch that holds it."""
+    versions = batch_versions(spark, target)
+    return spark.read.parquet(*versions) if versions else None
+
+
+def refresh_groups(spark: SparkSession, source: str, target: str, group: str, summarise) -> None:
+    """Bring the table at ``target`` up to date with the batches stored at ``source``.
+
+    ``summarise`` turns rows of ``source`` into one row per value of ``group``, a
+    column of few values such as a day. Only values that came with batches since the
+    last refresh are summarised again, over all their rows; the others keep their row.
+    """
+    batches = batch_versions(spark, source)
+    if not batches:
+        return
+    newest = _batch_id(batches[-1])
+    applied, previous = _already_applied(spark, target, newest)
+    if applied:
+        return
+    rows = spark.read.parquet(*batches)
+    if previous is None:
+        table = summarise(rows)
+    else:
+        fresh = spark.read.parquet(*[b for b in batches if _batch_id(b) > _batch_id(previous)])
+        changed = F.broadcast(fresh.select(group).distinct())
+        kept = read_version(spark, previous).join(changed, group, "left_anti")
+        table = kept.unionByName(summarise(rows.join(changed, group, "left_semi")))
+    write_version(table, target, version=new_version_name(_batch_prefix(newest) + "-"))
+
+
 def upsert_into(target: str, keys: list[str], prepare=None):
     """foreachBatch function replacing the rows of the batch's keys in a keyed table."""
 
